@@ -233,10 +233,12 @@ def latest_detail_per_id(details: DataFrame) -> DataFrame:
 def memory_products(snapshot: DataFrame, details: DataFrame) -> DataFrame:
     """Listing snapshot left join details: catalog rows of one or many crawls.
 
+    ``details`` holds one record per crawl and id (``latest_detail_per_id``).
+
     When a detail exists its name, URL, SKU, price and currency win even if
     null; rating and rating count use the detail's unless 0 or null.
     """
-    d = latest_detail_per_id(details).select(
+    d = details.select(
         "crawl_id", F.col("id").alias("producto_id"), F.col("nombre").alias("d_nombre"),
         F.col("url").alias("d_url"), F.col("sku").alias("d_sku"),
         F.col("precio").alias("d_precio"), F.col("moneda").alias("d_moneda"),
@@ -269,8 +271,8 @@ def memory_products(snapshot: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def memory_specs(details: DataFrame) -> DataFrame:
-    """Spec rows of detailed products, frequency and capacity reconciled."""
-    d = latest_detail_per_id(details)
+    """Spec rows of detailed products (one record per crawl and id), reconciled."""
+    d = details
     cap = reconcile_capacity(d).select("crawl_id", "id", "capacidad_gb",
                                        "capacidad_por_modulo_gb")
     freq = backfill_frequency(d).select("crawl_id", "id", "frecuencia_mhz")
@@ -287,13 +289,13 @@ def memory_specs(details: DataFrame) -> DataFrame:
 
 def memory_star_counts(details: DataFrame) -> DataFrame:
     """Star-count rows of detailed products."""
-    return (flatten_star_counts(latest_detail_per_id(details))
+    return (flatten_star_counts(details)
             .withColumnRenamed("id", "producto_id"))
 
 
 def memory_reviews(details: DataFrame) -> DataFrame:
     """Review rows of detailed products, mojibake undone."""
-    reviews = explode_detail_reviews(latest_detail_per_id(details))
+    reviews = explode_detail_reviews(details)
     return reviews.select(*[repair_encoding(F.col(c)).alias(c)
                             if c in ("texto_resena", "pros", "contras", "variante_modelo")
                             else F.col(c) for c in reviews.columns])
