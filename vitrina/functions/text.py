@@ -16,8 +16,16 @@ WS_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (Python's ``strip()``)."""
-    return F.regexp_replace(col, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    """Remove leading and trailing Unicode whitespace (Python's ``strip()``).
+
+    Both ends are measured with start-anchored patterns (the tail on the
+    reversed text), which stop at the first non-blank character, instead of
+    an end-anchored search that would try every position of a long text.
+    """
+    n = F.length(col)
+    lead = F.length(F.regexp_extract(col, f"^{WS_CLASS}*", 0))
+    trail = F.length(F.regexp_extract(F.reverse(col), f"^{WS_CLASS}*", 0))
+    return F.when(lead >= n, F.lit("")).otherwise(F.substring(col, lead + 1, n - lead - trail))
 
 
 def collapse_ws(col: Column) -> Column:
@@ -27,7 +35,7 @@ def collapse_ws(col: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True for a text that is empty or only whitespace (null stays null)."""
-    return F.length(strip_ws(col)) == 0
+    return col.rlike(f"^{WS_CLASS}*$")
 
 
 def strip_chars(col: Column, chars: str) -> Column:

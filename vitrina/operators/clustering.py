@@ -10,6 +10,7 @@ without refitting.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -30,6 +31,9 @@ GPU_NAMES_BY_PRICE = ("gama_media", "alta_gama")
 K = 3
 SEED = 42
 N_INIT = 10
+# Independent k-means runs are submitted as concurrent Spark jobs (as MLlib's
+# own model selection does with its ``parallelism`` setting).
+PARALLEL_FITS = 4
 
 
 def profile_medians(rows: DataFrame, group: str, features: tuple) -> DataFrame:
@@ -75,16 +79,18 @@ def fit_kmeans(rows: DataFrame, recipe: Recipe, k: int = K, seed: int = SEED,
     steps = fit_steps(rows, recipe)
     sql, vec = assemble(rows, steps)
     feats = vec.transform(sql.transform(rows)).select("features").persist()
+
+    def run(i):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, initMode="k-means||",
+                       featuresCol="features", predictionCol="grupo").fit(feats)
+        return model.summary.trainingCost, i, model
+
     try:
-        best, cost = None, None
-        for i in range(n_init):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, initMode="k-means||",
-                           featuresCol="features", predictionCol="grupo").fit(feats)
-            c = model.summary.trainingCost
-            if cost is None or c < cost:
-                best, cost = model, c
+        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            fits = list(pool.map(run, range(n_init)))
     finally:
         feats.unpersist()
+    cost, _, best = min(fits, key=lambda f: (f[0], f[1]))
     return PipelineModel(stages=[sql, vec, best]), cost
 
 
@@ -98,15 +104,17 @@ def sweep_k(rows: DataFrame, recipe: Recipe, ks=range(2, 9), seed: int = SEED) -
     steps = fit_steps(rows, recipe)
     sql, vec = assemble(rows, steps)
     feats = vec.transform(sql.transform(rows)).select("features").persist()
-    out = []
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="grupo",
+                                    distanceMeasure="squaredEuclidean")
+
+    def run(k):
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="grupo").fit(feats)
+        sil = evaluator.evaluate(model.transform(feats))
+        return (k, float(model.summary.trainingCost), float(sil))
+
     try:
-        evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="grupo",
-                                        distanceMeasure="squaredEuclidean")
-        for k in ks:
-            model = KMeans(k=k, seed=seed, featuresCol="features",
-                           predictionCol="grupo").fit(feats)
-            sil = evaluator.evaluate(model.transform(feats))
-            out.append((k, float(model.summary.trainingCost), float(sil)))
+        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+            out = list(pool.map(run, ks))
     finally:
         feats.unpersist()
     return rows.sparkSession.createDataFrame(

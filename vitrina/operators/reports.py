@@ -210,13 +210,18 @@ def answer_questions(questions: DataFrame, products: DataFrame, clusters: DataFr
     for alternatives, unclustered) product, gets an ``estado`` saying why and
     no answer, so one bad question never fails the job.
     """
-    report = sentiment_report(products, scored)
-    keywords = (product_keywords(scored).where(F.col("rank") <= 5)
+    asked = questions.select("producto_id").distinct()
+    # Reports and keywords are needed only for products someone asked about;
+    # alternatives need every product's share, so they use all scored reviews.
+    scored_asked = scored.join(asked, "producto_id", "left_semi")
+    report = sentiment_report(products.join(asked, "producto_id", "left_semi"), scored_asked)
+    keywords = (product_keywords(scored_asked).where(F.col("rank") <= 5)
                 .groupBy("producto_id")
                 .agg(F.sort_array(F.collect_list(F.struct("rank", "palabra"))).alias("kw"))
                 .select("producto_id", F.array_join(
                     F.transform("kw", lambda s: s["palabra"]), ", ").alias("palabras")))
     alternatives = (similar_products(products, clusters, scored, 5)
+                    .join(asked, "producto_id", "left_semi")
                     .groupBy("producto_id")
                     .agg(F.sort_array(F.collect_list(F.struct("rank", "nombre"))).alias("alt"))
                     .select("producto_id", F.array_join(

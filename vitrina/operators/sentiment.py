@@ -1,9 +1,10 @@
 """Review sentiment scoring: a text classifier trained on the reviewers' own ratings.
 
-The scorer is an MLlib pipeline (tokenizer, hashed term frequencies, IDF,
-multinomial logistic regression) trained on rated reviews to predict 1-5
-stars from text, pros and cons.  Training aggregates gradients with tree
-reductions; scoring is a per-row projection.  Any other scorer that adds the
+The scorer is an MLlib pipeline (tokenizer, hashed term frequencies,
+multinomial naive Bayes) trained on rated reviews to predict 1-5 stars from
+text, pros and cons.  Training is one pass of per-class term sums (a tree
+aggregation), so it costs about one scan of the reviews at any size;
+scoring is a per-row projection.  Any other scorer that adds the
 same columns (for example a pretrained model behind ``predict_batch_udf``)
 can take its place.
 """
@@ -11,17 +12,17 @@ can take its place.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.text_stats import label_by_rating
 
-MODEL_NAME = "tfidf-logreg-estrellas-v1"
+MODEL_NAME = "tf-naive-bayes-estrellas-v1"
 TOKEN_PATTERN = "[^a-záéíóúüñ0-9]+"
-HASH_FEATURES = 1 << 16
+HASH_FEATURES = 1 << 18
 
 
 def review_text(df: DataFrame) -> DataFrame:
@@ -42,10 +43,9 @@ def train_scorer(reviews: DataFrame, seed: int = 42) -> PipelineModel:
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="texto_modelo", outputCol="tokens", pattern=TOKEN_PATTERN,
                        toLowercase=True, minTokenLength=2),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(family="multinomial", maxIter=25, regParam=0.01,
-                           elasticNetParam=0.0, featuresCol="features", labelCol="label"),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES),
+        NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features",
+                   labelCol="label"),
     ])
     return pipeline.fit(rated)
 
