@@ -114,3 +114,34 @@ def test_similar_products_ranking(spark):
     assert got[("R", 1)] == ("P", 0.0)
     assert got[("P", 1)] == ("Q", 0.0)
     assert ("P", 3) not in got
+
+
+def test_answer_routing_and_templates(spark):
+    products = spark.createDataFrame(
+        [("P", "memoria_ram", "Modulo P", 10.0, 4.0, 3),
+         ("Q", "memoria_ram", "Modulo Q", 20.0, 5.0, 1)],
+        "producto_id string, categoria string, nombre string, precio double, "
+        "valoracion_media double, total_opiniones int")
+    clusters = spark.createDataFrame([("P", 0), ("Q", 0)], "producto_id string, grupo int")
+    scored = spark.createDataFrame(
+        [("P", "P_1", "positivo", "memoria rapida estable", "Precio", "Ruido"),
+         ("P", "P_2", "negativo", "memoria lenta", None, "Calor")],
+        "producto_id string, resena_id string, sentimiento string, texto_resena string, "
+        "pros string, contras string")
+    questions = spark.createDataFrame(
+        [(1, "P", "¿Alguna alternativa similar?"), (2, "P", "¿Dónde encontrar uno bueno?"),
+         (3, "P", " ok "), (4, "Z", "¿Qué tal va?"), (5, "P", "¿Qué ventajas tiene?"),
+         (6, "P", "Resumen por favor")],
+        "question_id long, producto_id string, pregunta string")
+    got = {r.question_id: (r.estado, r.tipo_respuesta, r.respuesta)
+           for r in reports.answer_questions(questions, products, clusters, scored).collect()}
+    assert got[1] == ("ok", "recomendacion", "Alternativas del mismo grupo: Modulo Q")
+    # "encontrar" contains "contra", so it routes to complaints.
+    assert got[2] == ("ok", "quejas", "El 50.0% de las reseñas analizadas son negativas. "
+                      "Quejas encontradas: Ruido; Calor")
+    assert got[3][0] == "pregunta_demasiado_corta"
+    assert got[4][0] == "producto_no_encontrado"
+    assert got[5] == ("ok", "ventajas", "El 50.0% de las reseñas analizadas son positivas. "
+                      "Ventajas encontradas: Precio")
+    assert got[6] == ("ok", "resumen", "Se analizaron 2 reseñas: 50.0% positivas, 0.0% neutrales "
+                      "y 50.0% negativas. Palabras frecuentes: memoria, rapida, estable, precio, ruido.")

@@ -50,7 +50,9 @@ def _status(routed: DataFrame, loaded: DataFrame, version: int | None, batch_id:
                     F.when(F.col("dispara_carga") & F.col("filas").isNotNull(), F.lit("cargado"))
                     .when(F.col("dispara_carga"), F.lit("rechazado"))
                     .otherwise(F.col("estado")).alias("estado"),
-                    "motivo", "dispara_carga", F.coalesce("filas", F.lit(0)).alias("filas"),
+                    F.when(F.col("dispara_carga") & F.col("filas").isNull(),
+                           F.lit("no pasa la validacion")).otherwise(F.col("motivo"))
+                    .alias("motivo"), "dispara_carga", F.coalesce("filas", F.lit(0)).alias("filas"),
                     F.lit(version).cast("int").alias("version"), F.lit(batch_id).alias("lote")))
 
 

@@ -17,13 +17,24 @@ from pyspark.sql import functions as F
 from vitrina.operators import listing as listing_ops
 from vitrina.operators import reports
 from vitrina.session import job_dir
+from vitrina.sources.tables import Tables
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """A table's Parquet files as a stream, in arrival order, a few files per batch."""
-    schema = spark.read.parquet(os.path.join(folder, f"{table}.parquet")).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{table}.parquet").parquet(folder))
+    """A table's Parquet files as a stream, in arrival order, a few files per batch.
+
+    ``<folder>/<table>.parquet`` may be one file or a folder that files keep
+    arriving in; each file is read once, in order of arrival.
+    """
+    path = os.path.join(folder, f"{table}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def _run(query) -> None:
@@ -117,7 +128,6 @@ def stream_question_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     once per micro-batch from the stored tables and joined to the batch's
     questions; answers are appended to the output table.
     """
-    from vitrina.sources.tables import Tables
     root = job_dir(spark, "stream_question_answers", tables_dir)
     out = os.path.join(root, "out")
     t = Tables(spark, tables_dir)
