@@ -27,31 +27,55 @@ def cleaned_memory_batch(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+def _rule_rows(df: DataFrame, by: str, rules: dict) -> DataFrame:
+    """One aggregation of per-row rules over a table, unpivoted to (by, regla, violaciones)."""
+    counts = df.groupBy(by).agg(*[F.count_if(pred).alias(name) for name, pred in rules.items()])
+    return counts.select(by, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("regla"), F.col(name).cast("long").alias("violaciones"))
+        for name in rules])))
+
+
+def _repeats(df: DataFrame, by: str, col: str, rule: str) -> DataFrame:
+    """Rows sharing a value of ``col`` with another row of the same ``by`` group."""
+    dup = (df.where(F.col(col).isNotNull()).groupBy(by, col).agg(F.count(F.lit(1)).alias("n"))
+           .groupBy(by).agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0))
+                            .cast("long").alias("violaciones")))
+    return dup.select(by, F.lit(rule).alias("regla"), "violaciones")
+
+
 def validate_batch_tables(batch: dict[str, DataFrame], by: str = "crawl_id") -> DataFrame:
-    """Violation counts per rule (and per crawl) of a cleaned batch; 0 rows pass."""
+    """Violation counts per rule (and per crawl) of a cleaned batch; 0 everywhere passes.
+
+    Per-row rules of a table share one aggregation; the two uniqueness rules
+    need a grouped count each.  Mojibake is looked for in every text column.
+    """
     p = batch["catalog_products"]
-    s = batch["memory_specs"]
-    checks = [
-        p.groupBy(by).agg(F.count_if(F.col("producto_id").isNull()).alias("v"))
-        .withColumn("regla", F.lit("id_presente")),
-        p.groupBy(by, "producto_id").count().where("count > 1").groupBy(by)
-        .agg(F.sum("count").alias("v")).withColumn("regla", F.lit("id_unico")),
-        p.where(F.col("url").isNotNull()).groupBy(by, "url").count().where("count > 1")
-        .groupBy(by).agg(F.sum("count").alias("v")).withColumn("regla", F.lit("url_unica")),
-        p.groupBy(by).agg(F.count_if(F.col("nombre").isNull() | (F.col("nombre") == ""))
-                          .alias("v")).withColumn("regla", F.lit("nombre_presente")),
-        p.groupBy(by).agg(F.count_if(F.col("precio").isNull()).alias("v"))
-        .withColumn("regla", F.lit("precio_presente")),
-        s.groupBy(by).agg(F.count_if(F.col("capacidad_gb").isNotNull()
-                                     & ~capacity_allowed(F.col("capacidad_gb"))).alias("v"))
-        .withColumn("regla", F.lit("capacidad_permitida")),
+
+    def mojibake(df: DataFrame):
+        texts = [f.name for f in df.schema.fields
+                 if f.dataType.simpleString() == "string" and f.name != by]
+        found = F.lit(False)
+        for c in texts:
+            found = found | F.coalesce(F.col(c).rlike(MOJIBAKE_MARKERS), F.lit(False))
+        return found
+
+    parts = [
+        _rule_rows(p, by, {
+            "id_presente": F.col("producto_id").isNull(),
+            "nombre_presente": F.col("nombre").isNull() | (F.col("nombre") == ""),
+            "precio_presente": F.col("precio").isNull(),
+            "sin_mojibake_catalog_products": mojibake(p)}),
+        _repeats(p, by, "producto_id", "id_unico"),
+        _repeats(p, by, "url", "url_unica"),
     ]
-    for name, df in batch.items():
-        text = F.to_json(F.struct(*[c for c in df.columns if c != by]))
-        checks.append(df.groupBy(by).agg(F.count_if(text.rlike(MOJIBAKE_MARKERS)).alias("v"))
-                      .withColumn("regla", F.lit(f"sin_mojibake_{name}")))
-    return reduce(DataFrame.unionByName, [c.select(by, "regla", F.col("v").cast("long")
-                                                   .alias("violaciones")) for c in checks])
+    s = batch["memory_specs"]
+    parts.append(_rule_rows(s, by, {
+        "capacidad_permitida": F.col("capacidad_gb").isNotNull()
+        & ~capacity_allowed(F.col("capacidad_gb")),
+        "sin_mojibake_memory_specs": mojibake(s)}))
+    for name in ("star_counts", "product_reviews"):
+        parts.append(_rule_rows(batch[name], by, {f"sin_mojibake_{name}": mojibake(batch[name])}))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
