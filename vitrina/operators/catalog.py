@@ -183,3 +183,9 @@ def top_products_per_cluster(products: DataFrame, clusters: DataFrame,
             .where(F.col("rank") <= limit)
             .select("categoria", "grupo", F.col("rank").cast("int"), "producto_id",
                     "nombre", "precio"))
+
+
+def ordered_preview(df: DataFrame, columns: list, key: str, limit: int | None = None) -> DataFrame:
+    """Chosen columns in key order, optionally the first ``limit`` rows (a top-k)."""
+    out = df.select(*columns).orderBy(key)
+    return out.limit(limit) if limit else out

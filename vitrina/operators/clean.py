@@ -304,3 +304,19 @@ def memory_reviews(details: DataFrame) -> DataFrame:
 def gpu_vram_gb(col: Column) -> Column:
     """VRAM size in GB from a spec text such as ``12 GB GDDR6X``."""
     return digits_number(col)
+
+
+def enrich_details(details: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Detail records with the listing's price, rating and count alongside.
+
+    Name and price use the detail's value unless it is empty or 0, then the
+    listing's.
+    """
+    cards = snapshot.select("crawl_id", F.col("producto_id").alias("id"),
+                            F.col("nombre").alias("nombre_listado"), "precio_listado",
+                            "valoracion_listado", "num_opiniones_listado")
+    j = successful(details).join(cards, ["crawl_id", "id"], "left")
+    return j.withColumns({
+        "nombre": F.coalesce(_nonempty(F.col("nombre")), F.col("nombre_listado")),
+        "precio": F.coalesce(_nonzero(F.col("precio")), F.col("precio_listado")),
+    })
