@@ -152,9 +152,10 @@ def similar_products(products: DataFrame, clusters: DataFrame, scored: DataFrame
     The ranking inside a group does not depend on who asks, so the
     ``limit + 1`` best products of each group are enough for everyone: one
     top-k window per group (partial top-k before the shuffle, so a hot group
-    costs no more than any other), then a join of each member to its group's
-    short list.  The short list is tiny and Spark's adaptive execution
-    broadcasts it at runtime once its size is measured.
+    costs no more than any other) gathers them into one short array per
+    group, and each member joins its group's array and drops itself.  The
+    arrays are bounded by ``limit + 1`` entries per group, and Spark's
+    adaptive execution broadcasts them at runtime once their size is known.
     """
     limit = max(1, min(int(limit), 20))
     share = positive_share(scored).select("producto_id", "porcentaje_positivo")
@@ -166,22 +167,21 @@ def similar_products(products: DataFrame, clusters: DataFrame, scored: DataFrame
         F.col("producto_id").asc())
     short = (members.withColumn("cand_rank", F.row_number().over(order))
              .where(F.col("cand_rank") <= limit + 1))
-    own_rank = short.select("producto_id", F.col("cand_rank").alias("own_rank"))
-    candidates = short.select(
-        "categoria", "grupo", "cand_rank",
-        F.col("producto_id").alias("similar_id"), "nombre", "precio",
-        "valoracion_media", "porcentaje_positivo")
-    asking = (members.select("producto_id", "categoria", "grupo")
-              .join(own_rank, "producto_id", "left"))
-    paired = (asking.join(candidates, ["categoria", "grupo"], "inner")
-              .where(F.col("similar_id") != F.col("producto_id")))
-    rank = F.col("cand_rank") - F.when(
-        F.col("own_rank").isNotNull() & (F.col("own_rank") < F.col("cand_rank")), 1).otherwise(0)
-    return (paired.withColumn("rank", rank.cast("int"))
-            .where(F.col("rank") <= limit)
-            .select("producto_id", "rank", "similar_id", "nombre", "precio",
-                    "valoracion_media",
-                    F.coalesce(F.col("porcentaje_positivo").cast("double"),
+    # Each group's short list as one sorted array of at most limit + 1 entries.
+    lists = (short.groupBy("categoria", "grupo")
+             .agg(F.sort_array(F.collect_list(F.struct(
+                 "cand_rank", F.col("producto_id").alias("similar_id"), "nombre", "precio",
+                 "valoracion_media", "porcentaje_positivo"))).alias("lista")))
+    others = F.slice(F.filter("lista", lambda c: c["similar_id"] != F.col("producto_id")),
+                     1, limit)
+    return (members.select("producto_id", "categoria", "grupo")
+            .join(lists, ["categoria", "grupo"], "inner")
+            .select("producto_id", F.posexplode(others).alias("pos", "c"))
+            .select("producto_id", (F.col("pos") + 1).cast("int").alias("rank"),
+                    F.col("c.similar_id").alias("similar_id"), F.col("c.nombre").alias("nombre"),
+                    F.col("c.precio").alias("precio"),
+                    F.col("c.valoracion_media").alias("valoracion_media"),
+                    F.coalesce(F.col("c.porcentaje_positivo").cast("double"),
                                F.lit(0.0)).alias("porcentaje_positivo")))
 
 
