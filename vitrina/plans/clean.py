@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.functions.memory import BRANDS
+from vitrina.functions.memory import BRANDS, FREQUENCY_RANGE
+from vitrina.functions.text import WS_CLASS
 from vitrina.operators import clean as ops
 from vitrina.sources.tables import Tables
 
@@ -26,6 +27,19 @@ def backfill_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.backfill_frequency(Tables(spark, tables_dir).detail_records)
 
 
+BACKFILL_FREQUENCY_SQL = f"""
+SELECT crawl_id, id, url,
+       coalesce(especificaciones.frecuencia_mhz, list_filter(
+         list_transform(string_split_regex(lower(replace(coalesce(nombre, ''), '/', ' ')),
+                                           '{WS_CLASS}+'),
+                        lambda t: replace(replace(t, 'mhz', ''), 'mt', '')),
+         lambda t: regexp_full_match(t, '[0-9]+')
+                   AND TRY_CAST(t AS DECIMAL(38,0)) BETWEEN {FREQUENCY_RANGE[0]}
+                   AND {FREQUENCY_RANGE[1]})[1]::INTEGER) AS frecuencia_mhz
+FROM detail_records WHERE error IS NULL
+"""
+
+
 def reconcile_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capacity per detail record, checked against allowed sizes, per module redone."""
     return ops.reconcile_capacity(Tables(spark, tables_dir).detail_records)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.functions.text import WS_CLASS
 from vitrina.operators import reports as ops
 from vitrina.sources.tables import Tables
 
@@ -84,6 +85,62 @@ def product_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.product_keywords(_scored(Tables(spark, tables_dir)))
 
 
+_SCORED_SQL = """
+s AS (SELECT r.producto_id, r.resena_id, r.texto_resena, r.pros, r.contras, x.sentimiento
+      FROM product_reviews r JOIN review_sentiments x ON r.resena_id = x.resena_id)
+"""
+_KEYWORD_STOP = ", ".join(f"'{w}'" for w in ops.KEYWORD_STOP_WORDS)
+PRODUCT_KEYWORDS_SQL = f"""
+WITH {_SCORED_SQL},
+f AS (SELECT producto_id, resena_id, 0 AS campo, texto_resena AS t FROM s
+      UNION ALL SELECT producto_id, resena_id, 1, pros FROM s
+      UNION ALL SELECT producto_id, resena_id, 2, contras FROM s),
+l AS (SELECT producto_id, resena_id, campo,
+             regexp_extract_all(lower(coalesce(t, '')), '{ops.KEYWORD_PATTERN}') AS ws FROM f),
+w AS (SELECT producto_id, resena_id, campo, unnest(ws) AS palabra,
+             unnest(range(len(ws))) AS pos FROM l),
+c AS (SELECT producto_id, palabra, count(*) AS veces, min((resena_id, campo, pos)) AS primera
+      FROM w WHERE palabra NOT IN ({_KEYWORD_STOP}) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY producto_id ORDER BY veces DESC, primera)
+        AS rank FROM c)
+SELECT producto_id, rank::INTEGER AS rank, palabra, veces FROM r WHERE rank <= 10
+"""
+
+_STRIP = "regexp_replace({c}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def _notes_sql(column: str) -> str:
+    strip = _STRIP.replace("{ws}", WS_CLASS).replace("{c}", column)
+    return f"""
+n_{column} AS (SELECT producto_id, nota, min(resena_id) AS primera FROM (
+    SELECT producto_id, resena_id, {strip} AS nota FROM s)
+  WHERE nota IS NOT NULL AND length(nota) > 0 GROUP BY 1, 2),
+l_{column} AS (SELECT producto_id, list(nota ORDER BY primera, nota) AS {column} FROM (
+    SELECT *, row_number() OVER (PARTITION BY producto_id ORDER BY primera, nota) AS k
+    FROM n_{column}) WHERE k <= 5 GROUP BY 1)"""
+
+
+SENTIMENT_REPORT_SQL = f"""
+WITH {_SCORED_SQL},
+cnt AS (SELECT producto_id, count(*) AS total,
+               count(*) FILTER (WHERE sentimiento = 'positivo') AS positivos,
+               count(*) FILTER (WHERE sentimiento = 'neutral') AS neutrales,
+               count(*) FILTER (WHERE sentimiento = 'negativo') AS negativos
+        FROM s GROUP BY 1),
+{_notes_sql("pros")},
+{_notes_sql("contras")}
+SELECT p.producto_id, p.nombre, p.categoria, coalesce(cnt.total, 0)::BIGINT AS total,
+       coalesce(cnt.positivos, 0)::BIGINT AS positivos,
+       coalesce(cnt.neutrales, 0)::BIGINT AS neutrales,
+       coalesce(cnt.negativos, 0)::BIGINT AS negativos,
+       coalesce(l_pros.pros, []::VARCHAR[]) AS pros,
+       coalesce(l_contras.contras, []::VARCHAR[]) AS contras
+FROM catalog_products p LEFT JOIN cnt ON cnt.producto_id = p.producto_id
+LEFT JOIN l_pros ON l_pros.producto_id = p.producto_id
+LEFT JOIN l_contras ON l_contras.producto_id = p.producto_id
+"""
+
+
 def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five best-liked other products of each clustered product's group."""
     t = Tables(spark, tables_dir)
