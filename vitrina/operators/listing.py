@@ -96,43 +96,54 @@ def crawl_summary(listing: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 _CAPPED_SCHEMA = "crawl_id long, url string, pagina_origen int, posicion_listado int"
+_CAPPED_ORDER = ("crawl_id", "pagina_origen", "sin_pos", "posicion_listado", "url")
 
 
 def _fold_capped(cap: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["pagina_origen", "sin_pos", "posicion_listado", "url"],
-                              kind="mergesort")
-        taken, out = set(), []
-        page, on_page = None, 0
-        for row in pdf.itertuples(index=False):
-            if row.pagina_origen != page:
-                page, on_page = row.pagina_origen, 0
-            if row.url in taken or on_page >= cap:
-                continue
-            taken.add(row.url)
-            on_page += 1
-            out.append((row.crawl_id, row.url, row.pagina_origen, row.posicion_listado))
-        result = pd.DataFrame(out, columns=["crawl_id", "url", "pagina_origen",
-                                            "posicion_listado"])
-        return result.astype({"crawl_id": "int64", "pagina_origen": "int32",
-                              "posicion_listado": "Int32"})
+    """A streaming fold over cards sorted by crawl, page and position.
+
+    Batches arrive in order; the state carried between them is the current
+    crawl, page, the count taken on that page and the crawl's taken URLs.
+    """
+    def fold(batches):
+        crawl, page, on_page, taken = None, None, 0, set()
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                if row.crawl_id != crawl:
+                    crawl, page, on_page, taken = row.crawl_id, None, 0, set()
+                if row.pagina_origen != page:
+                    page, on_page = row.pagina_origen, 0
+                if row.url in taken or on_page >= cap:
+                    continue
+                taken.add(row.url)
+                on_page += 1
+                out.append((row.crawl_id, row.url, row.pagina_origen, row.posicion_listado))
+            yield (pd.DataFrame(out, columns=["crawl_id", "url", "pagina_origen",
+                                              "posicion_listado"])
+                   .astype({"crawl_id": "int64", "pagina_origen": "int32",
+                            "posicion_listado": "Int32"}))
     return fold
 
 
 def dedupe_capped(listing: DataFrame, cap: int = 30) -> DataFrame:
     """Per crawl, at most ``cap`` new URLs per page, walking pages in order.
 
-    Whether a URL is new on a page depends on what earlier pages took, so the
-    walk is a fold per crawl.  The input is first reduced in parallel to the
-    first card of each URL on each page (a later copy on the same page can
-    never be taken), and the fold carries only the set of taken URLs.
+    Whether a URL is new on a page depends on what earlier pages took, so
+    each crawl is walked in order.  The input is first reduced in parallel to
+    the first card of each URL on each page (a later copy on the same page
+    can never be taken); then the cards are hash-partitioned by crawl,
+    sorted inside each partition (an external sort that spills), and folded
+    as a stream: only the current crawl's taken URLs are held in memory,
+    never the crawl's rows.
     """
     cards = distinct_cards(listing).where(has_url(F.col("url")))
     firsts = (cards.groupBy("crawl_id", "pagina_origen", "url")
               .agg(F.min(F.struct(F.col("posicion_listado").isNull().alias("sin_pos"),
                                   F.col("posicion_listado"))).alias("k"))
               .select("crawl_id", "pagina_origen", "url", "k.sin_pos", "k.posicion_listado"))
-    return firsts.groupBy("crawl_id").applyInPandas(_fold_capped(cap), _CAPPED_SCHEMA)
+    return (firsts.repartition("crawl_id").sortWithinPartitions(*_CAPPED_ORDER)
+            .mapInPandas(_fold_capped(cap), _CAPPED_SCHEMA))
 
 
 def pending_urls(listing: DataFrame, details: DataFrame) -> DataFrame:
