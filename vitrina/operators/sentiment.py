@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +47,21 @@ def train_scorer(reviews: DataFrame, seed: int = 42) -> PipelineModel:
         NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features",
                    labelCol="label"),
     ])
-    return pipeline.fit(rated)
+    fitted = pipeline.fit(rated)
+    # The classifier numbers only the classes it saw (in label order); map its
+    # output back to star classes, at most five of them.
+    seen = sorted(r.label for r in rated.select("label").distinct().collect())
+    cases = " ".join(f"WHEN {i} THEN {float(v)}" for i, v in enumerate(seen))
+    to_stars = SQLTransformer(
+        statement=f"SELECT *, CASE CAST(prediction AS INT) {cases} END AS clase_estrellas "
+                  "FROM __THIS__")
+    return PipelineModel(stages=fitted.stages + [to_stars])
 
 
 def score(model: PipelineModel, reviews: DataFrame, model_name: str = MODEL_NAME) -> DataFrame:
     """Stars 1-5, label, confidence (5 places) and scorer name for every review."""
     scored = model.transform(review_text(reviews))
-    stars = (F.col("prediction") + 1).cast("int")
+    stars = (F.col("clase_estrellas") + 1).cast("int")
     return scored.select(
         "resena_id", stars.alias("estrellas_predichas"),
         label_by_rating(stars, "stars").alias("sentimiento"),
