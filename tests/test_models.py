@@ -8,10 +8,12 @@ import tempfile
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from vitrina.operators import clustering as cl
 from vitrina.operators import features as fx
 from vitrina.operators import sentiment
+from vitrina.operators.text_stats import label_by_rating
 from vitrina.sources.tables import MEMORY
 
 
@@ -102,3 +104,18 @@ def test_scorer_learns_from_ratings(spark):
     report = sentiment.agreement(reviews, sentiment.score(model, reviews))
     assert {r.clase: r.porcentaje for r in report.collect()} == {"negativo": 100.0,
                                                                  "positivo": 100.0}
+
+
+def test_scorer_held_out_agreement(spark, sf001):
+    reviews = spark.read.parquet(os.path.join(sf001, "product_reviews.parquet"))
+    fold = F.pmod(F.xxhash64("resena_id"), F.lit(5))
+    train, held = reviews.where(fold != 0), reviews.where(fold == 0)
+    model = sentiment.train_scorer(train)
+    scored = (sentiment.score(model, held).join(held.where(F.col("valoracion").isNotNull()),
+                                                "resena_id")
+              .withColumn("clase", label_by_rating(F.col("valoracion"), "validation")))
+    recall = {r.clase: r.a / r.t for r in scored.groupBy("clase").agg(
+        F.count_if(F.col("clase") == F.col("sentimiento")).alias("a"),
+        F.count(F.lit(1)).alias("t")).collect()}
+    # Three classes: guessing would give a mean recall of about one third.
+    assert sum(recall.values()) / len(recall) > 0.5

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.text_stats import label_by_rating
 
-MODEL_NAME = "tf-naive-bayes-estrellas-v1"
+MODEL_NAME = "tf-naive-bayes-balanceado-estrellas-v1"
 TOKEN_PATTERN = "[^a-záéíóúüñ0-9]+"
 HASH_FEATURES = 1 << 18
 
@@ -36,21 +36,32 @@ def star_class(rating) -> F.Column:
     return (F.least(F.greatest(F.round(rating.cast("double"), 0), F.lit(1.0)), F.lit(5.0)) - 1)
 
 
-def train_scorer(reviews: DataFrame, seed: int = 42) -> PipelineModel:
-    """Fit the text classifier on reviews that carry a rating."""
+def train_scorer(reviews: DataFrame, balanced: bool = True) -> PipelineModel:
+    """Fit the text classifier on reviews that carry a rating.
+
+    Most reviews are five-star ones; with ``balanced`` each class weighs in
+    inversely to its size (the class counts, at most five rows, are the only
+    thing brought to the driver), so minority classes are still predicted.
+    """
     rated = (review_text(reviews).where(F.col("valoracion").isNotNull())
              .withColumn("label", star_class(F.col("valoracion"))))
+    counts = {r.label: r["n"] for r in
+              rated.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total, classes = sum(counts.values()), len(counts)
+    weights = F.create_map(*[x for label, n in counts.items()
+                             for x in (F.lit(label), F.lit(total / (classes * n)))])
+    rated = rated.withColumn("peso", weights[F.col("label")] if balanced else F.lit(1.0))
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="texto_modelo", outputCol="tokens", pattern=TOKEN_PATTERN,
                        toLowercase=True, minTokenLength=2),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES),
         NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features",
-                   labelCol="label"),
+                   labelCol="label", weightCol="peso"),
     ])
     fitted = pipeline.fit(rated)
     # The classifier numbers only the classes it saw (in label order); map its
     # output back to star classes, at most five of them.
-    seen = sorted(r.label for r in rated.select("label").distinct().collect())
+    seen = sorted(counts)
     cases = " ".join(f"WHEN {i} THEN {float(v)}" for i, v in enumerate(seen))
     to_stars = SQLTransformer(
         statement=f"SELECT *, CASE CAST(prediction AS INT) {cases} END AS clase_estrellas "
