@@ -11,6 +11,7 @@ from vitrina.functions.encoding import repair_encoding
 from vitrina.functions.memory import tag_brand, title_capacity, title_frequency
 from vitrina.functions.numbers import percent_half_up
 from vitrina.operators import clean, listing, reports
+from vitrina.operators.catalog import ordered_preview
 
 
 def test_title_rules(spark):
@@ -145,3 +146,20 @@ def test_answer_routing_and_templates(spark):
                       "Ventajas encontradas: Precio")
     assert got[6] == ("ok", "resumen", "Se analizaron 2 reseñas: 50.0% positivas, 0.0% neutrales "
                       "y 50.0% negativas. Palabras frecuentes: memoria, rapida, estable, precio, ruido.")
+
+
+def test_enrich_details_and_preview(spark):
+    details = spark.createDataFrame(
+        [(1, "ram_0001", "", 0.0, None), (1, "ram_0002", "Kit B", 20.0, None),
+         (1, "ram_0003", "C", 5.0, "timeout")],
+        "crawl_id long, id string, nombre string, precio double, error string")
+    snapshot = spark.createDataFrame(
+        [(1, "ram_0001", "Kit A", 10.0, 4.5, 3), (1, "ram_0002", "B", 19.0, None, 0)],
+        "crawl_id long, producto_id string, nombre string, precio_listado double, "
+        "valoracion_listado double, num_opiniones_listado int")
+    got = {r.id: (r.nombre, r.precio, r.valoracion_listado)
+           for r in clean.enrich_details(details, snapshot).collect()}
+    # An empty name and a zero price fall back to the listing; failed pages drop out.
+    assert got == {"ram_0001": ("Kit A", 10.0, 4.5), "ram_0002": ("Kit B", 20.0, None)}
+    first = ordered_preview(snapshot, ["producto_id", "nombre"], "producto_id", 1).collect()
+    assert [tuple(r) for r in first] == [("ram_0001", "Kit A")]

@@ -23,8 +23,3 @@ def digits_number(col: Column) -> Column:
     """The first run of digits of a text as a double, null when none."""
     found = F.regexp_extract(col, r"[0-9]+", 0)
     return F.when(found != "", found.try_cast("double"))
-
-
-def python_float_text(col: Column) -> Column:
-    """A double as Python prints it (``50.0``, ``33.33``) for values in 0-100."""
-    return col.cast("double").cast("string")

@@ -44,16 +44,6 @@ def strip_chars(col: Column, chars: str) -> Column:
     return F.regexp_replace(col, f"^{cls}+|{cls}+$", "")
 
 
-def split_ws(col: Column) -> Column:
-    """Split on whitespace runs, dropping empty pieces (``str.split()``)."""
-    return F.filter(F.split(col, f"{WS_CLASS}+"), lambda t: F.length(t) > 0)
-
-
-def sql_quote(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("'", "''") + "'"
-
-
 def like_escape(text: str) -> str:
     """Escape a backslash so a user's text is safe inside ILIKE."""
     return re.sub(r"\\", r"\\\\", text)

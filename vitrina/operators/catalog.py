@@ -19,8 +19,6 @@ CATEGORY_LABELS = {"memoria_ram": "Memoria RAM", "tarjeta_grafica": "Tarjeta gr
 GROUP_LABELS = {"alta_gama": "Alta gama", "gama_media": "Gama media",
                 "ficha_incompleta": "Ficha incompleta"}
 
-SEARCH_ORDERS = ("precio", "valoracion", "opiniones")
-
 
 def category_of_id(col: Column) -> Column:
     """Category from an id prefix (``ram_`` or ``gpu_``); null otherwise."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from vitrina.functions.encoding import repair_encoding
 from vitrina.functions.memory import (capacity_allowed, tag_brand, title_capacity,
                                       title_frequency)
-from vitrina.functions.numbers import digits_number
 from vitrina.sources.tables import GPU, MEMORY
 
 STAR_COLUMNS = tuple(f"estrellas_{k}" for k in (5, 4, 3, 2, 1))
@@ -301,11 +300,6 @@ def memory_reviews(details: DataFrame) -> DataFrame:
                             else F.col(c) for c in reviews.columns])
 
 
-def gpu_vram_gb(col: Column) -> Column:
-    """VRAM size in GB from a spec text such as ``12 GB GDDR6X``."""
-    return digits_number(col)
-
-
 def enrich_details(details: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Detail records with the listing's price, rating and count alongside.
 

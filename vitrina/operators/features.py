@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,11 +152,6 @@ def features_statement(steps: FittedSteps, keep: str = "*") -> str:
     return f"SELECT {keep}, {', '.join(cols)} FROM __THIS__"
 
 
-def apply_statement(df: DataFrame, statement: str) -> DataFrame:
-    """Run a ``features_statement`` on a DataFrame (what the saved transformer does)."""
-    return SQLTransformer(statement=statement).transform(df)
-
-
 def impute(df: DataFrame, steps: FittedSteps) -> DataFrame:
     """Numbers filled by the fitted medians, missing type labelled."""
     return df.selectExpr("producto_id", *imputed_sql(steps),
