@@ -36,12 +36,29 @@ def _latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return df.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n", order)
 
 
-def _upsert_batch(store: VersionedStore, batch: dict[str, DataFrame]) -> int:
+def _stage(batch: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write a micro-batch's cleaned tables once and read them back.
+
+    Validation and the upserts then read small staged files instead of
+    recomputing the cleaning, and the lineage is cut.
+    """
+    out = {}
+    for name, df in batch.items():
+        path = os.path.join(folder, name)
+        df.write.mode("overwrite").parquet(path)
+        out[name] = df.sparkSession.read.parquet(path)
+    return out
+
+
+def _upsert_batch(store: VersionedStore, batch: dict[str, DataFrame]) -> int | None:
+    """Upsert the non-empty tables of a batch as one new version (None when nothing to load)."""
     new = {}
     for name, df in batch.items():
+        if df.isEmpty():
+            continue
         rows = conform(df, name)
         new[name] = upsert(store.read(name), rows, KEYS[name], KEEP_STORED.get(name, ()))
-    return store.publish(new)
+    return store.publish(new) if new else None
 
 
 def _status(routed: DataFrame, loaded: DataFrame, version: int | None, batch_id: int) -> DataFrame:
@@ -57,7 +74,7 @@ def _status(routed: DataFrame, loaded: DataFrame, version: int | None, batch_id:
 
 
 def memory_batch_handler(spark: SparkSession, tables: Tables, store: VersionedStore,
-                         status_path: str):
+                         status_path: str, staging: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = route_keys(batch.select("source_key").distinct()).persist()
         triggered = routed.where("dispara_carga").select("source_key")
@@ -66,12 +83,12 @@ def memory_batch_handler(spark: SparkSession, tables: Tables, store: VersionedSt
         cards = tables.listing_entries.join(crawls, "crawl_id", "left_semi")
         latest = clean.latest_detail_per_id(details)
         snapshot = listing.listing_snapshot(cards)
-        cleaned = {
+        cleaned = _stage({
             "catalog_products": clean.memory_products(snapshot, latest),
             "memory_specs": clean.memory_specs(latest),
             "star_counts": clean.memory_star_counts(latest),
             "product_reviews": clean.memory_reviews(latest),
-        }
+        }, os.path.join(staging, "memoria", str(batch_id)))
         problems = validate_batch_tables(cleaned)
         rejected = problems.where(F.col("violaciones") > 0).select("crawl_id").distinct()
         key_of = {"product_reviews": "resena_id"}
@@ -86,7 +103,7 @@ def memory_batch_handler(spark: SparkSession, tables: Tables, store: VersionedSt
     return handle
 
 
-def gpu_batch_handler(store: VersionedStore, status_path: str):
+def gpu_batch_handler(store: VersionedStore, status_path: str, staging: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = route_keys(batch.select("source_key").distinct()).persist()
         records = batch.join(routed.where("dispara_carga").select("source_key"),
@@ -103,8 +120,9 @@ def gpu_batch_handler(store: VersionedStore, status_path: str):
                 "__o", F.struct("source_key", "posicion")),
         }
         key_of = {"product_reviews": "resena_id"}
-        batch_tables = {name: _latest_per_key(df, key_of.get(name, "producto_id"), "__o")
-                        for name, df in cleaned.items()}
+        batch_tables = _stage({name: _latest_per_key(df, key_of.get(name, "producto_id"), "__o")
+                               for name, df in cleaned.items()},
+                              os.path.join(staging, "graficas", str(batch_id)))
         version = _upsert_batch(store, batch_tables)
         loaded = records.groupBy("source_key").agg(F.count(F.lit(1)).alias("filas"))
         _status(routed, loaded, version, batch_id).write.mode("append").parquet(status_path)
@@ -118,9 +136,10 @@ def ingest_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     store = VersionedStore(spark, os.path.join(root, "store"), tables_dir)
     status_path = os.path.join(root, "status")
+    staging = os.path.join(root, "staging")
     streams = (
-        ("detail_records", memory_batch_handler(spark, tables, store, status_path)),
-        ("gpu_records", gpu_batch_handler(store, status_path)),
+        ("detail_records", memory_batch_handler(spark, tables, store, status_path, staging)),
+        ("gpu_records", gpu_batch_handler(store, status_path, staging)),
     )
     for table, handler in streams:
         query = (file_stream(spark, tables_dir, table).writeStream
