@@ -46,7 +46,12 @@ def _violations(df: DataFrame, table: str, rule: str, key: str, detail) -> DataF
 
 
 def table_violations(tables: dict, table: str) -> list[DataFrame]:
-    """Violations of one table: key, unique, not-null, length, check, parent."""
+    """Violations of one table: key, unique, not-null, length, check, parent.
+
+    All per-row rules (not-null, length, checks) are evaluated in one pass:
+    each row carries the array of rules it breaks, which is exploded.  Key
+    and unique rules are grouped counts; parent rules are anti-joins.
+    """
     df = tables[table]
     key = KEYS[table]
     out = []
@@ -59,20 +64,28 @@ def table_violations(tables: dict, table: str) -> list[DataFrame]:
                                 F.min(key).alias(key)).where(
             F.col(col).isNotNull() & (F.col("n") > 1))
         out.append(_violations(d, table, f"{col}_repetido", key, F.col(col)))
+    broken = []
     for field in SCHEMAS[table].fields:
         if field.name not in df.columns:
             continue
         if not field.nullable:
-            out.append(_violations(df.where(F.col(field.name).isNull()), table,
-                                   f"{field.name}_nulo", key, F.lit(None)))
+            broken.append(F.when(F.col(field.name).isNull(), F.struct(
+                F.lit(f"{field.name}_nulo").alias("regla"),
+                F.lit(None).cast("string").alias("detalle"))))
         limit = field.metadata.get("max_length")
         if limit:
-            too_long = df.where(F.length(field.name) > limit)
-            out.append(_violations(too_long, table, f"{field.name}_largo", key,
-                                   F.length(field.name)))
+            broken.append(F.when(F.length(field.name) > limit, F.struct(
+                F.lit(f"{field.name}_largo").alias("regla"),
+                F.length(field.name).cast("string").alias("detalle"))))
     for name, predicate in CHECKS.get(table, ()):
-        bad = df.where(~F.coalesce(F.expr(predicate), F.lit(True)))
-        out.append(_violations(bad, table, name, key, F.lit(None)))
+        broken.append(F.when(~F.coalesce(F.expr(predicate), F.lit(True)), F.struct(
+            F.lit(name).alias("regla"), F.lit(None).cast("string").alias("detalle"))))
+    if broken:
+        rules = F.filter(F.array(*broken), lambda r: r.isNotNull())
+        rows = (df.select(F.col(key).cast("string").alias("clave"), F.explode(rules).alias("r"))
+                .select(F.lit(table).alias("tabla"), F.col("r.regla").alias("regla"), "clave",
+                        F.col("r.detalle").alias("detalle")))
+        out.append(rows)
     if table in PARENTS:
         col, parent, parent_col = PARENTS[table]
         if parent in tables:
