@@ -12,6 +12,7 @@ from vitrina.functions.encoding import MOJIBAKE_MARKERS
 from vitrina.functions.memory import capacity_allowed
 from vitrina.operators import clean, extract, listing
 from vitrina.session import job_dir
+from vitrina.sources.store import last_per_key
 from vitrina.sources.tables import Tables
 
 
@@ -116,23 +117,38 @@ def clean_memory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_catalog_batch(t: Tables) -> dict[str, DataFrame]:
-    """The latest memory crawl plus the graphics-card records, as four catalog tables."""
+    """The latest memory crawl plus the graphics-card records, as one row per key.
+
+    A graphics-card product can appear in several dataset files; the last
+    record (by file, then position) wins, as the last row of a batch wins in
+    an upsert.
+    """
     mem = cleaned_memory_batch(t)
     latest = t.listing_entries.agg(F.max("crawl_id").alias("crawl_id"))
     mem = {k: v.join(latest, "crawl_id", "left_semi").drop("crawl_id") for k, v in mem.items()}
     gpu = t.gpu_records
-    gpu_products = clean.conform_gpu_products(gpu).withColumn("fuente", F.lit("dataset_gpu"))
-    gpu_reviews = clean.zip_gpu_reviews(gpu)
-    return {
-        "catalog_products": mem["catalog_products"].unionByName(
-            gpu_products.drop("source_key"), allowMissingColumns=True),
-        "memory_specs": mem["memory_specs"],
-        "gpu_specs": clean.conform_gpu_specs(gpu).drop("source_key", "posicion"),
-        "star_counts": mem["star_counts"].unionByName(
-            clean.gpu_star_counts(gpu).drop("source_key", "posicion"), allowMissingColumns=True),
-        "product_reviews": mem["product_reviews"].unionByName(
-            gpu_reviews.drop("source_key", "posicion"), allowMissingColumns=True),
+    gpu_products = (clean.conform_gpu_products(gpu).withColumn("fuente", F.lit("dataset_gpu"))
+                    .withColumnRenamed("posicion_listado", "posicion")
+                    .withColumn("posicion_listado", F.col("posicion")))
+    parts = {
+        "catalog_products": (mem["catalog_products"], gpu_products, "producto_id"),
+        "memory_specs": (mem["memory_specs"], None, "producto_id"),
+        "gpu_specs": (None, clean.conform_gpu_specs(gpu), "producto_id"),
+        "star_counts": (mem["star_counts"], clean.gpu_star_counts(gpu), "producto_id"),
+        "product_reviews": (mem["product_reviews"], clean.zip_gpu_reviews(gpu), "resena_id"),
     }
+    out = {}
+    for name, (memory_rows, gpu_rows, key) in parts.items():
+        if gpu_rows is not None:
+            gpu_rows = last_per_key(gpu_rows, key, ["source_key", "posicion"]).drop(
+                "source_key", "posicion")
+        if memory_rows is None:
+            out[name] = gpu_rows
+        elif gpu_rows is None:
+            out[name] = memory_rows
+        else:
+            out[name] = memory_rows.unionByName(gpu_rows, allowMissingColumns=True)
+    return out
 
 
 def assemble_product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
