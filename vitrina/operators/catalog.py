@@ -47,6 +47,26 @@ def category_summary(products: DataFrame) -> DataFrame:
                  F.sum("total_opiniones").cast("long").alias("total_opiniones")))
 
 
+def brand_price_stats(products: DataFrame) -> DataFrame:
+    """Price count, mean (2 places), min and max per brand, ranked by exact mean.
+
+    The mean is kept as a decimal until ranking so that ties are decided on
+    the exact value; the rank window runs over one row per brand.
+    """
+    stats = (products.where(F.col("marca").isNotNull())
+             .groupBy("marca")
+             .agg(F.count("precio").alias("cantidad"),
+                  F.avg("precio").alias("__media"),
+                  F.min("precio").alias("precio_min"),
+                  F.max("precio").alias("precio_max")))
+    order = Window.orderBy(F.desc_nulls_last("__media"), F.asc("marca"))
+    return stats.select(
+        "marca", "cantidad",
+        F.round("__media", 2).cast("double").alias("precio_medio"),
+        "precio_min", "precio_max",
+        F.row_number().over(order).cast("int").alias("rank"))
+
+
 def price_bands(products: DataFrame) -> DataFrame:
     """Counts per category and price band; empty bands are omitted."""
     return (products.withColumn("rango", band(F.col("precio"), PRICE_BANDS, PRICE_TOP_BAND))

@@ -22,6 +22,21 @@ FROM catalog_products GROUP BY categoria
 """
 
 
+def brand_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand: price count, mean, minimum and maximum, ranked by mean price."""
+    return ops.brand_price_stats(Tables(spark, tables_dir).catalog_products)
+
+
+BRAND_PRICE_STATS_SQL = """
+WITH s AS (SELECT marca, count(precio) AS cantidad, avg(precio) AS media,
+                  min(precio) AS precio_min, max(precio) AS precio_max
+           FROM catalog_products WHERE marca IS NOT NULL GROUP BY marca)
+SELECT marca, cantidad, round(media, 2)::DOUBLE AS precio_medio, precio_min, precio_max,
+       row_number() OVER (ORDER BY media DESC NULLS LAST, marca)::INTEGER AS rank
+FROM s
+"""
+
+
 def price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product counts per category and price band."""
     return ops.price_bands(Tables(spark, tables_dir).catalog_products)
