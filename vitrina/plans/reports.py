@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import WS_CLASS
 from vitrina.operators import reports as ops
-from vitrina.sources.tables import Tables
+from vitrina.sources.tables import Tables, spread_rows
 
 
-def _scored(t: Tables) -> DataFrame:
-    return ops.scored_reviews(t.product_reviews, t.review_sentiments)
+def _scored(t: Tables, text_heavy: bool = False) -> DataFrame:
+    # Jobs that split or trim every text spread small review inputs over all cores.
+    reviews = spread_rows(t.product_reviews) if text_heavy else t.product_reviews
+    return ops.scored_reviews(reviews, t.review_sentiments)
 
 
 def scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +79,12 @@ FROM catalog_products p CROSS JOIN l LEFT JOIN c ON p.producto_id = c.producto_i
 def sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: scored count, label counts, first five distinct pros and cons."""
     t = Tables(spark, tables_dir)
-    return ops.sentiment_report(t.catalog_products, _scored(t))
+    return ops.sentiment_report(t.catalog_products, _scored(t, text_heavy=True))
 
 
 def product_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten words per product over its scored reviews."""
-    return ops.product_keywords(_scored(Tables(spark, tables_dir)))
+    return ops.product_keywords(_scored(Tables(spark, tables_dir), text_heavy=True))
 
 
 _SCORED_SQL = """
@@ -177,7 +179,7 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route each stored product question and fill the answer template."""
     t = Tables(spark, tables_dir)
     return ops.answer_questions(t.product_questions, t.catalog_products,
-                                t.cluster_assignments, _scored(t))
+                                t.cluster_assignments, _scored(t, text_heavy=True))
 
 
 def sentiment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import sentiment as ops
 from vitrina.session import job_dir
 from vitrina.sources.store import upsert
-from vitrina.sources.tables import Tables
+from vitrina.sources.tables import Tables, spread_rows
 
 SENTIMENT_COLUMNS = ("resena_id", "estrellas_predichas", "sentimiento", "confianza", "modelo")
 
@@ -37,7 +37,7 @@ def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = Tables(spark, tables_dir).product_reviews
     model = trained_scorer(spark, tables_dir, refit=True)
     out = os.path.join(root, "scores")
-    ops.score(model, reviews).write.mode("overwrite").parquet(out)
+    ops.score(model, spread_rows(reviews)).write.mode("overwrite").parquet(out)
     scores = spark.read.parquet(out)
     ops.agreement(reviews, scores).write.mode("overwrite").parquet(os.path.join(root, "acuerdo"))
     return scores

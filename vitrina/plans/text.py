@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.functions.text import WS_CLASS
 from vitrina.operators import text_stats as ops
-from vitrina.sources.tables import Tables
+from vitrina.sources.tables import Tables, spread_rows
 
 
 def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.memory_corpus(Tables(spark, tables_dir).product_reviews)
+    return ops.memory_corpus(spread_rows(Tables(spark, tables_dir).product_reviews))
 
 
 # The deduplicated memory-review corpus in SQL: the first review per exact text.
