@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import clean, listing
@@ -32,8 +32,15 @@ KEEP_STORED = {"catalog_products": ("url", "categoria"), "product_reviews": ("pr
 
 
 def _latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return df.withColumn("__n", F.row_number().over(w)).where("__n = 1").drop("__n", order)
+    """The row with the highest ``order`` per key.
+
+    The maximum of a struct led by ``order`` is a partial aggregate, so a key
+    repeated across many files is reduced map-side rather than gathered
+    into one task; the other columns break ties deterministically.
+    """
+    rest = [c for c in df.columns if c not in (key, order)]
+    return (df.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("__r"))
+            .select(key, *[F.col("__r")[c].alias(c) for c in rest]))
 
 
 def _stage(batch: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
