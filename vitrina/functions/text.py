@@ -29,8 +29,13 @@ def strip_ws(col: Column) -> Column:
 
 
 def collapse_ws(col: Column) -> Column:
-    """Lower-case, turn every whitespace run into one space, trim."""
-    return strip_ws(F.regexp_replace(F.lower(col), f"{WS_CLASS}+", " "))
+    """Lower-case, turn every whitespace run into one space, trim.
+
+    After the replacement the only whitespace left is single ASCII spaces,
+    so a plain space trim (one reference to the replaced text, evaluated
+    once) strips exactly what ``strip_ws`` would.
+    """
+    return F.trim(F.regexp_replace(F.lower(col), f"{WS_CLASS}+", " "))
 
 
 def is_blank(col: Column) -> Column:
