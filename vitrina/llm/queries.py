@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import exact_dedup, language, line_dedup, packing, pieces, quality, warc
+from vitrina.llm import exact_dedup, language, line_dedup, near_dedup, packing, pieces, quality, warc
 from vitrina.session import shared_dir
 from vitrina.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_dedup.near_copies(read_table(spark, tables_dir, "documents"), width=4)
