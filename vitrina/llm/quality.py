@@ -103,6 +103,19 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     return QualityModel(*dictionaries, tuple(weights), tuple(centre), tuple(spread))
 
 
+def _scorer(model: QualityModel, column: str):
+    """Scores of the texts in a column of Arrow batches."""
+    compressors, weights = _compressors(model.good, model.bad), np.array(model.weights)
+
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        contents = [(text or "").encode() for text in batch.column(column).to_pylist()]
+        x = np.array([_measures(c, compressors) for c in contents]).reshape(-1, 3)
+        logit = weights[0] + (x - model.centre) / model.spread @ weights[1:]
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+    return score
+
+
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """doc_id and score (0 to 1, higher is better) for every row.
@@ -110,17 +123,21 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     Whole texts are scored.  Null and empty texts get the score that the model
     gives to no text at all.  Identifiers may be null or repeated.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("content"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def score(batches):
-        compressors = _compressors(model.good, model.bad)
-        weights = np.array(model.weights)
+        of = _scorer(model, "text")
         for batch in slices(batches):
-            x = np.array([_measures(t, compressors) for t in batch.column("content").to_pylist()]).reshape(-1, 3)
-            logit = weights[0] + (x - model.centre) / model.spread @ weights[1:]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))],
-                names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(of(batch))], names=["doc_id", "score"])
 
     return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, that score ``threshold`` or more."""
+    def keep(batches):
+        of = _scorer(model, text_col)
+        for batch in slices(batches):
+            yield batch.filter(pa.array(of(batch) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import exact_dedup, language, line_dedup, near_dedup, packing, pieces, quality, warc
+from vitrina.llm import exact_dedup, language, line_dedup, near_dedup, packing, pieces, quality, substring_dedup, warc
 from vitrina.session import shared_dir
 from vitrina.sources.tables import read_table
 
@@ -89,3 +89,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_dedup.near_copies(read_table(spark, tables_dir, "documents"), width=4)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier document has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substring_dedup.drop_repeated_passages(docs)
