@@ -56,8 +56,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col(id_col).alias("doc_id"),
         ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).cast("binary").alias("content"))
     by_id = F.col("doc_id").asc_nulls_last() if keep == "smallest" else F.col("doc_id").desc_nulls_last()
-    ordered = (rows.repartitionByRange(F.col("content"), by_id)
-               .sortWithinPartitions(F.col("content"), by_id))
+    # Splitters are sampled on the driver, so they hold the first bytes and a
+    # hash instead of whole texts.  Equal texts are still neighbours.
+    begin = [F.substring("content", 1, 32), F.xxhash64("content")]
+    ordered = (rows.repartitionByRange(*begin, by_id)
+               .sortWithinPartitions(*begin, F.col("content"), by_id))
     id_type = rows.schema["doc_id"].dataType
     schema = T.StructType([
         T.StructField("doc_id", id_type), T.StructField("head", id_type),

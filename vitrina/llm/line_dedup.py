@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.common import ASCII_SPACE, ascii_lower
+from vitrina.llm.common import ASCII_SPACE, ascii_lower, staged
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -27,12 +27,12 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("lines"))
     # Identifier and content name a row: repeated rows are cleaned alike.
     rows = rows.withColumn("row_key", F.xxhash64("lines"))
-    found = (rows.filter(F.col("doc_id").isNotNull())
+    found = staged(rows.filter(F.col("doc_id").isNotNull())
              .select("doc_id", "row_key", F.posexplode("lines").alias("position", "line"))
              .withColumn("key", ascii_lower(F.btrim("line", F.lit(ASCII_SPACE))))
              .filter(F.length("key") >= min_chars)
              .select("doc_id", "row_key", "position",
-                     F.unhex(F.md5("key")).alias("digest"), F.length("key").alias("size")))
+                     F.unhex(F.md5("key")).alias("digest"), F.length("key").alias("size")), "line-keys")
     # One row per key and document first: the documents of a very common line
     # spread over all tasks, and only their counts meet.
     shared = (found.groupBy("digest", "size", "doc_id").agg(F.lit(1).alias("one"))
