@@ -26,7 +26,7 @@ from vitrina.llm.graph import components
 # With these bands, a pair that is 80 % alike shares none once in 20 million.
 BANDS, ROWS = 72, 7
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 1024
+SKETCH_BITS = 2048
 SKETCH_WORDS = SKETCH_BITS // 64
 
 _random = np.random.default_rng(20_240_101)
@@ -76,12 +76,16 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
     return _mixed(_mixed(parts).sum(axis=1, dtype=np.uint64) + _BAND).view(np.int64)
 
 
-def most_differing_bits(similarity: float, deviations: float = 5.0) -> int:
-    """Differing sketch bits that a pair of this similarity hardly ever exceeds."""
+def most_differing_bits(similarity: float, deviations: float = 4.5) -> int:
+    """Differing sketch bits that a pair of this similarity hardly ever exceeds.
+
+    Both the samples and their places in the bitmap are random; a differing
+    sample flips fewer further bits the more bits differ already.
+    """
     differing = 2 * SAMPLES * (1 - similarity)
     share = (1 - math.exp(-2 * differing / SKETCH_BITS)) / 2
     spread = math.hypot(math.sqrt(SKETCH_BITS * share * (1 - share)),
-                        2 * math.sqrt(SAMPLES * similarity * (1 - similarity)))
+                        2 * math.sqrt(SAMPLES * similarity * (1 - similarity)) * (1 - 2 * share))
     return math.ceil(SKETCH_BITS * share + deviations * spread)
 
 

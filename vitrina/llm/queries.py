@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import exact_dedup, language, line_dedup, near_dedup, packing, pieces, quality, substring_dedup, warc
+from vitrina.llm import exact_dedup, language, line_dedup, near_dedup, neighbours, packing, pieces, quality, substring_dedup, warc
 from vitrina.session import shared_dir
 from vitrina.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return substring_dedup.drop_repeated_passages(docs)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
