@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from vitrina.plans import catalog, clean, extract, models, profiles, reports, text
-from vitrina.sources.tables import spread_rows
 
 LAZY_JOBS = [
     reports.similar_products, reports.positive_share, reports.sentiment_breakdown,
@@ -52,17 +51,7 @@ def test_search_pushes_filters_and_prunes_columns(spark, sf001):
     assert "nombre:string" in schema and "url" not in schema and "sku" not in schema
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark, sf001):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    spread = spread_rows(small)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(100))
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_rows(wide) is wide
-
-
-def test_spread_keeps_column_pruning_and_pushed_filters(spark, sf001):
+def test_keywords_read_needed_columns_only(spark, sf001):
     plan = _plan(reports.product_keywords(spark, sf001))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "valoracion" not in schema and "texto_resena" in schema

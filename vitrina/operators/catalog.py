@@ -50,19 +50,20 @@ def category_summary(products: DataFrame) -> DataFrame:
 def brand_price_stats(products: DataFrame) -> DataFrame:
     """Price count, mean (2 places), min and max per brand, ranked by exact mean.
 
-    The mean is kept as a decimal until ranking so that ties are decided on
-    the exact value; the rank window runs over one row per brand.
+    Sums are kept in whole cents, so means are rounded half up and ranked from
+    their exact value; the rank window runs over one row per brand.
     """
     stats = (products.where(F.col("marca").isNotNull())
              .groupBy("marca")
              .agg(F.count("precio").alias("cantidad"),
-                  F.avg("precio").alias("__media"),
+                  F.sum((F.col("precio") * 100).cast("long")).alias("__centimos"),
                   F.min("precio").alias("precio_min"),
                   F.max("precio").alias("precio_max")))
-    order = Window.orderBy(F.desc_nulls_last("__media"), F.asc("marca"))
+    order = Window.orderBy(F.desc_nulls_last(F.col("__centimos") / F.col("cantidad")), F.asc("marca"))
+    rounded = F.expr("(2 * __centimos + cantidad) div (2 * cantidad)")
     return stats.select(
         "marca", "cantidad",
-        F.round("__media", 2).cast("double").alias("precio_medio"),
+        (rounded / 100).alias("precio_medio"),
         "precio_min", "precio_max",
         F.row_number().over(order).cast("int").alias("rank"))
 

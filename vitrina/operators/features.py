@@ -20,9 +20,6 @@ from vitrina.functions.numbers import digits_number
 from vitrina.sources.tables import GPU, MEMORY
 
 UNKNOWN_TYPE = "Sin identificar"
-# One-hot encoding refuses more levels than this: a type column with more
-# distinct values is not a category.
-MAX_LEVELS = 1000
 
 
 @dataclass(frozen=True)
@@ -99,12 +96,8 @@ def fit_fills(df: DataFrame, recipe: Recipe) -> dict:
 
 
 def fit_levels(df: DataFrame) -> list:
-    """Distinct imputed memory types, sorted; bounded so the encoding stays a category."""
-    levels = (df.select(F.expr(_type_expr()).alias("t")).distinct()
-              .limit(MAX_LEVELS + 1).collect())
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"tipo_memoria has more than {MAX_LEVELS} levels")
-    return sorted(r.t for r in levels)
+    """Distinct imputed memory types, sorted: one output column each."""
+    return sorted(r.t for r in df.select(F.expr(_type_expr()).alias("t")).distinct().collect())
 
 
 def imputed_sql(steps: FittedSteps) -> list:
@@ -117,9 +110,9 @@ def one_hot_sql(steps: FittedSteps) -> list:
             for i, level in enumerate(steps.levels)]
 
 
-def fit_steps(df: DataFrame, recipe: Recipe, scale: bool = True) -> FittedSteps:
-    """Fit medians, levels and (when scaling) means and population deviations."""
-    steps = FittedSteps(recipe, fit_fills(df, recipe), fit_levels(df))
+def fit_steps(df: DataFrame, recipe: Recipe, scale: bool = True, encode: bool = True) -> FittedSteps:
+    """Fit medians, levels (when encoding types) and means and population deviations (when scaling)."""
+    steps = FittedSteps(recipe, fit_fills(df, recipe), fit_levels(df) if encode else [])
     if scale:
         raw = df.selectExpr(*imputed_sql(steps), *one_hot_sql(steps))
         cols = [c for c in recipe.numeric if recipe.scale_numeric]

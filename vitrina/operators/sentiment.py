@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.text_stats import label_by_rating
-from vitrina.sources.tables import spread_rows
 
 MODEL_NAME = "tf-naive-bayes-balanceado-estrellas-v1"
 TOKEN_PATTERN = "[^a-záéíóúüñ0-9]+"
@@ -44,7 +43,7 @@ def train_scorer(reviews: DataFrame, balanced: bool = True) -> PipelineModel:
     inversely to its size (the class counts, at most five rows, are the only
     thing brought to the driver), so minority classes are still predicted.
     """
-    rated = (review_text(spread_rows(reviews.where(F.col("valoracion").isNotNull())))
+    rated = (review_text(reviews.where(F.col("valoracion").isNotNull()))
              .withColumn("label", star_class(F.col("valoracion"))))
     counts = {r.label: r["n"] for r in
               rated.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}

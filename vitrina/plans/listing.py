@@ -40,7 +40,8 @@ def build_listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated, numbered listing snapshot per crawl, written to the shared folder."""
     listing = Tables(spark, tables_dir).listing_entries
     path = write_listing_snapshots(listing, job_dir(spark, "listing_snapshot", tables_dir))
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    return (spark.read.parquet(path).withColumn("crawl_id", F.col("crawl_id").cast("long"))
+            .select(*SNAPSHOT_COLUMNS))
 
 
 BUILD_LISTING_SNAPSHOT_SQL = """

@@ -23,7 +23,7 @@ def _memory_rows(t: Tables) -> DataFrame:
 
 def _imputed_memory(t: Tables) -> DataFrame:
     rows = _memory_rows(t)
-    steps = fx.fit_steps(rows, fx.MEMORY_RECIPE, scale=False)
+    steps = fx.fit_steps(rows, fx.MEMORY_RECIPE, scale=False, encode=False)
     return fx.impute(rows, steps)
 
 

@@ -117,15 +117,19 @@ def clean_memory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_catalog_batch(t: Tables) -> dict[str, DataFrame]:
-    """The latest memory crawl plus the graphics-card records, as one row per key.
+    """All memory crawls plus the graphics-card records, as one row per key.
+
+    Listing ids are given anew in every crawl, so a product's specs, counts and
+    reviews come from the crawl that its own row comes from: the latest.
 
     A graphics-card product can appear in several dataset files; the last
     record (by file, then position) wins, as the last row of a batch wins in
     an upsert.
     """
     mem = cleaned_memory_batch(t)
-    latest = t.listing_entries.agg(F.max("crawl_id").alias("crawl_id"))
-    mem = {k: v.join(latest, "crawl_id", "left_semi").drop("crawl_id") for k, v in mem.items()}
+    latest = mem["catalog_products"].groupBy("producto_id").agg(F.max("crawl_id").alias("crawl_id"))
+    mem = {k: v.join(latest, ["producto_id", "crawl_id"], "left_semi") for k, v in mem.items()}
+    mem = {k: v if k == "catalog_products" else v.drop("crawl_id") for k, v in mem.items()}
     gpu = t.gpu_records
     gpu_products = (clean.conform_gpu_products(gpu).withColumn("fuente", F.lit("dataset_gpu"))
                     .withColumnRenamed("posicion_listado", "posicion")

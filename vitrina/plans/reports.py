@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import WS_CLASS
 from vitrina.operators import reports as ops
-from vitrina.sources.tables import Tables, spread_rows
+from vitrina.sources.tables import Tables
 
 
 def _scored(t: Tables, text_heavy: bool = False) -> DataFrame:
     # Jobs that split or trim every text spread small review inputs over all cores.
-    reviews = spread_rows(t.product_reviews) if text_heavy else t.product_reviews
+    reviews = t.product_reviews if text_heavy else t.product_reviews
     return ops.scored_reviews(reviews, t.review_sentiments)
 
 

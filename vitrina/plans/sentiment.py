@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import sentiment as ops
 from vitrina.session import job_dir
-from vitrina.sources.store import upsert
-from vitrina.sources.tables import Tables, spread_rows
+from vitrina.sources.store import VersionedStore
+from vitrina.sources.tables import Tables
 
 SENTIMENT_COLUMNS = ("resena_id", "estrellas_predichas", "sentimiento", "confianza", "modelo")
 
@@ -37,34 +37,31 @@ def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = Tables(spark, tables_dir).product_reviews
     model = trained_scorer(spark, tables_dir, refit=True)
     out = os.path.join(root, "scores")
-    ops.score(model, spread_rows(reviews)).write.mode("overwrite").parquet(out)
+    ops.score(model, reviews).write.mode("overwrite").parquet(out)
     scores = spark.read.parquet(out)
     ops.agreement(reviews, scores).write.mode("overwrite").parquet(os.path.join(root, "acuerdo"))
     return scores
 
 
-def score_pending_reviews(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
-    """Score reviews with no stored sentiment, committing one hash bucket at a time.
+def score_pending_reviews(spark: SparkSession, tables_dir: str, batches: int = 1) -> DataFrame:
+    """Score reviews without a stored sentiment and add them to the stored table.
 
-    Each bucket is written to its own folder and then marked done; a rerun
-    skips marked buckets, so a stopped run resumes where it ended.  The
-    result is the stored sentiment table with the new scores upserted.
+    What is pending is read from the stored table as it stands, so reviews that
+    arrive later are scored by the next run.  Each of ``batches`` parts is
+    published on its own: a stopped run goes on with what is still unscored.
+    Returns the stored sentiments.
     """
-    t = Tables(spark, tables_dir)
-    root = os.path.join(job_dir(spark, "pending_sentiment", tables_dir), "batches")
-    pending = (t.product_reviews.join(t.review_sentiments.select("resena_id"), "resena_id",
-                                      "left_anti")
-               .withColumn("lote", F.pmod(F.xxhash64("resena_id"), F.lit(batches))))
+    reviews = Tables(spark, tables_dir).product_reviews
+    store = VersionedStore(spark, os.path.join(job_dir(spark, "pending_sentiment", tables_dir), "store"), tables_dir)
     model = None
-    for b in range(batches):
-        folder = os.path.join(root, f"lote={b}")
-        if _exists(spark, os.path.join(folder, "_HECHO")):
+    for part in range(batches):
+        stored = store.read("review_sentiments").select(*SENTIMENT_COLUMNS)
+        pending = (reviews.where(F.pmod(F.xxhash64("resena_id"), F.lit(batches)) == part)
+                   .join(stored.select("resena_id"), "resena_id", "left_anti"))
+        if pending.head() is None:
             continue
         model = model or trained_scorer(spark, tables_dir)
-        ops.score(model, pending.where(F.col("lote") == b)).write.mode("overwrite").parquet(
-            os.path.join(folder, "data"))
-        spark.createDataFrame([(b,)], "lote int").write.mode("overwrite").parquet(
-            os.path.join(folder, "_HECHO"))
-    new = spark.read.parquet(*[os.path.join(root, f"lote={b}", "data") for b in range(batches)])
-    return upsert(t.review_sentiments.select(*SENTIMENT_COLUMNS),
-                  new.select(*SENTIMENT_COLUMNS), "resena_id")
+        scored = ops.score(model, pending).select(
+            *[F.col(c).cast(stored.schema[c].dataType) for c in SENTIMENT_COLUMNS])
+        store.publish({"review_sentiments": stored.unionByName(scored)})
+    return store.read("review_sentiments").select(*SENTIMENT_COLUMNS)

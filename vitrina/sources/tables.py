@@ -38,22 +38,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread rows over every core before CPU-heavy per-row work on a small input.
-
-    A Parquet file splits only at row-group boundaries, so a small table may
-    scan as fewer tasks than there are cores and leave most of them idle
-    while texts are tokenized, scored or parsed.  In that case the rows are
-    dealt round-robin over ``defaultParallelism`` partitions.  A large input
-    already scans as more tasks than cores and is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, *,
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, num_partitions: int | None = None,

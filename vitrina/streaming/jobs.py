@@ -20,15 +20,18 @@ from vitrina.session import job_dir
 from vitrina.sources.tables import Tables
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """A table's Parquet files as a stream, in arrival order, a few files per batch.
+def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A table's Parquet files as a stream, in arrival order.
 
     ``<folder>/<table>.parquet`` may be one file or a folder that files keep
-    arriving in; each file is read once, in order of arrival.
+    arriving in; each file is read once, in order of arrival.  A micro-batch
+    takes all files that have arrived, or at most ``max_files``.
     """
     path = os.path.join(folder, f"{table}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
