@@ -3,8 +3,9 @@
 MinHash samples of a document's word shingles are cut into bands; documents
 that agree on a band are candidates.  The same samples are folded into a parity
 bitmap (an odd sketch): the bits that differ between two bitmaps estimate the
-similarity, precisely where it is high, and weed out candidates before their
-full shingle sets are compared.
+similarity, precisely where it is high.  A second bitmap folds in the whole set:
+two sets differ in at least as many shingles as their bitmaps in bits, which
+rules out a pair for certain.  Only what passes both has its full sets compared.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from vitrina.llm.graph import components
 # With these bands, a pair that is 80 % alike shares none once in 20 million.
 BANDS, ROWS = 72, 7
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 SKETCH_WORDS = SKETCH_BITS // 64
 
 _random = np.random.default_rng(20_240_101)
@@ -65,10 +66,14 @@ def samples(own: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def odd_sketch(lowest: np.ndarray) -> np.ndarray:
-    """Parity bitmap of the samples, as 64-bit words."""
+def _parity(places: np.ndarray) -> np.ndarray:
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
+def odd_sketches(own: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """Parity bitmaps of the samples and of the whole set, as 64-bit words."""
     place = ((lowest ^ _SHIFT[::-1]) * np.uint32(0x9E3779B1)) >> np.uint32(32 - int(math.log2(SKETCH_BITS)))
-    return np.packbits(np.bincount(place, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+    return np.concatenate([_parity(place), _parity((own % np.uint64(SKETCH_BITS)).astype(np.int64))])
 
 
 def band_keys(lowest: np.ndarray) -> np.ndarray:
@@ -110,7 +115,7 @@ def _signatures(rows: DataFrame, width: int) -> DataFrame:
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
                 lowest = samples(own) if len(own) else None
                 bands.append(band_keys(lowest) if len(own) else None)
-                sketches.append(odd_sketch(lowest) if len(own) else None)
+                sketches.append(odd_sketches(own, lowest) if len(own) else None)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -134,9 +139,22 @@ def _shingle_sets(rows: DataFrame, width: int) -> DataFrame:
         rows.schema["doc_id"], T.StructField("shingles", T.ArrayType(T.LongType()))]))
 
 
-def _sketches_close(a: Column, b: Column, most: int) -> Column:
-    bits = [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS)]
-    return functools.reduce(Column.__add__, bits) <= most
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches allow that documents a and b are linked."""
+    def differing(first: int) -> Column:
+        return functools.reduce(Column.__add__, [
+            F.bit_count(F.col(f"sketch_{i}_a").bitwiseXOR(F.col(f"sketch_{i}_b")))
+            for i in range(first, first + SKETCH_WORDS)])
+
+    sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & ((100 + percent) * differing(SKETCH_WORDS) <= (100 - percent) * (sizes[0] + sizes[1]))
+            & (differing(0) <= most_differing_bits(percent / 100)))
+
+
+def _sided(df: DataFrame, side: str, *keys: str) -> DataFrame:
+    """All columns but ``keys`` renamed for one side of a pair."""
+    return df.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in df.columns if c not in keys])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -183,31 +201,34 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     involved = shared.select("doc_id").distinct()
     sets = staged(_shingle_sets(rows.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width),
                   "shingle-sets")
-    sketches = classes.select("doc_id", "sketch")
-    close = _sketches_close(F.col("sketch_a"), F.col("sketch_b"), most_differing_bits(percent / 100))
+    sketches = classes.select("doc_id", "n_shingles", *[
+        F.col("sketch")[i].alias(f"sketch_{i}") for i in range(2 * SKETCH_WORDS)])
 
     # First every member against its lead: one pair a member, however large a
     # group of copies is.
-    stars = shared.filter("doc_id <> lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = shared.filter("doc_id <> lead").select(F.col("lead").alias("doc_id_a"), F.col("doc_id").alias("doc_id_b")).distinct()
     for side in ("b", "a"):
-        stars = stars.join(sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    links = staged(_linked(stars.filter(close).select("a", "b"), sets, percent), "links")
+        stars = stars.join(_sided(sketches, side), f"doc_id_{side}")
+    stars = stars.filter(_may_link(percent)).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    links = staged(_linked(stars, sets, percent), "links")
     member = components(links)
 
     # Then what is still apart within a band value: members outside its first
-    # component against all others.  The sketches are compared inside the join,
-    # which passes on close pairs alone.
-    placed = (shared.join(member.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    # component against all others.  Components are looked up once a document,
+    # not once for each of its band values.  Sizes and sketches are compared
+    # inside the join, which passes on close pairs alone.
+    placed = staged(
+        shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+        .join(member.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("keys").alias("key")), "placed")
     mixed = (placed.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"))
              .filter(F.col("first") < F.col("last")).drop("last"))
     apart = staged(placed.join(mixed, "key").join(sketches, "doc_id"), "apart")
-    a = apart.select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "sketch")])
-    b = apart.filter(F.col("component") != F.col("first")).select(
-        "key", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "sketch")])
+    a, b = (_sided(df.drop("first"), side, "key") for df, side in (
+        (apart, "a"), (apart.filter(F.col("component") != F.col("first")), "b")))
     # Of two members outside the first component, each pair is tried once.
-    once = (F.col("component_a") < F.col("component_b"))
-    more = a.join(b, (a["key"] == b["key"]) & once & close).select(
+    once = F.col("component_a") < F.col("component_b")
+    more = a.join(b, (a["key"] == b["key"]) & once & _may_link(percent)).select(
         F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     more = staged(_linked(more, sets, percent), "links")
     if more.head() is not None:
