@@ -3,12 +3,13 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from vitrina.llm.exact_dedup import drop_exact_copies, exact_copies
 from vitrina.llm.graph import components
 from vitrina.llm.line_dedup import drop_shared_lines
-from vitrina.llm.near_dedup import drop_near_copies, near_copies
+from vitrina.llm.near_dedup import SKETCH_WORDS, drop_near_copies, near_copies, odd_sketches, samples
 from vitrina.llm.substring_dedup import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, digest string, component long, _row string"
@@ -97,6 +98,17 @@ def test_near_copies(spark, width):
     assert near_copies(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 40, 3000])
+def test_set_bitmaps_differ_in_no_more_bits_than_sets_in_shingles(size):
+    made = np.random.default_rng(size)
+    a = np.unique(made.integers(0, 2**63, size, dtype=np.uint64))
+    for changed in (0, size // 5, size):
+        b = np.unique(np.concatenate([a[changed:], made.integers(0, 2**63, changed + 1, dtype=np.uint64)]))
+        left, right = (odd_sketches(s, samples(s))[SKETCH_WORDS:] for s in (a, b))
+        bits = sum(int(x).bit_count() for x in (left ^ right).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(500, i) for i in range(400, 440)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
