@@ -42,27 +42,43 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(words: np.ndarray, width: int) -> np.ndarray:
-    """The distinct hashes of all runs of ``width`` words, sorted.
-
-    Fewer words make one shingle together; no word makes none.
-    """
-    if not len(words):
-        return words
-    width = min(width, len(words))
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words."""
     count = len(words) - width + 1
     total = np.full(count, width, np.uint64)
     for i in range(width):
         total += _mixed(words[i:i + count] * _PLACE[i])
-    return np.unique(_mixed(total))
+    return _mixed(total)
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+
+
+def shingles(words: np.ndarray, offsets: np.ndarray, width: int):
+    """For each document, the distinct hashes of its runs of ``width`` words, sorted.
+
+    ``offsets`` says where each document's words start and end.  Fewer words
+    make one shingle together; no word makes none.
+    """
+    runs = _runs(words, width) if len(words) >= width else None
+    for start, end in zip(offsets[:-1], offsets[1:]):
+        if end - start >= width:
+            yield _distinct(runs[start:end - width + 1])
+        else:
+            yield _runs(words[start:end], end - start) if end > start else words[:0]
 
 
 def samples(own: np.ndarray) -> np.ndarray:
     """The MinHash samples of a non-empty shingle set."""
     short, lowest = (own >> np.uint64(32)).astype(np.uint32), np.full(SAMPLES, 2**32 - 1, np.uint32)
-    for start in range(0, len(short), 512):
-        hashed = short[start:start + 512] * _FACTOR[:, None] + _SHIFT[:, None]
-        np.minimum(lowest, hashed.min(axis=1), out=lowest)
+    hashed = np.empty((min(len(short), 128), SAMPLES), np.uint32)  # small enough for the processor's cache
+    for start in range(0, len(short), 128):
+        part = short[start:start + 128, None]
+        rows = np.multiply(part, _FACTOR, out=hashed[:len(part)])
+        rows += _SHIFT
+        np.minimum(lowest, rows.min(axis=0), out=lowest)
     return lowest
 
 
@@ -100,8 +116,7 @@ def _word_table() -> UnitTable:
 
 def _sets(batch: pa.RecordBatch, table: UnitTable, width: int):
     flat, offsets = table.flat(pc.ascii_split_whitespace(pc.ascii_lower(batch.column("text"))))
-    for start, end in zip(offsets[:-1], offsets[1:]):
-        yield shingles(flat[start:end], width)
+    return shingles(flat, offsets, width)
 
 
 def _signatures(rows: DataFrame, width: int) -> DataFrame:
