@@ -39,6 +39,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_batches(df: DataFrame, function: Callable, schema) -> DataFrame:
+    """``mapInArrow`` in batches of about 4 MB instead of 10,000 rows.
+
+    A task's memory then does not grow with the length of the texts.  A longer
+    row comes alone.  The limit is an option of the session, which this sets.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return df.mapInArrow(function, schema)
+
+
 def slices(batches, max_bytes: int = 16 << 20):
     """Arrow batches cut to about ``max_bytes`` (never below one row)."""
     for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import ascii_lower, staged
+from vitrina.llm.common import ascii_lower, map_batches, staged
 
 
 def _compare_neighbours(batches):
@@ -66,7 +66,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         T.StructField("doc_id", id_type), T.StructField("head", id_type),
         T.StructField("digest", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
         T.StructField("first", T.BooleanType())])
-    marked = staged(ordered.mapInArrow(_compare_neighbours, schema), "exact-runs")
+    marked = staged(map_batches(ordered, _compare_neighbours, schema), "exact-runs")
     # A run may go on in the next partition: its parts meet by their digest.
     # The size is a join key too, so that both sides are shuffled for the join
     # and Spark can split the partition of a text with very many copies.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import UnitTable, slices
+from vitrina.llm.common import UnitTable, map_batches, slices
 
 UNDETERMINED = "und"
 WORD_START = "▁"
@@ -67,7 +67,7 @@ def train_language(docs: DataFrame, vocabulary_file: str, text_col: str = "text"
              pa.array([x[2] for x in flat], pa.int64())], names=["lang", "piece", "n"])
 
     # At most one row per language and vocabulary entry reaches the driver.
-    counts = (sample.mapInArrow(count, "lang string, piece int, n long")
+    counts = (map_batches(sample, count, "lang string, piece int, n long")
               .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toArrow().to_pydict())
     languages = tuple(sorted(set(counts["lang"])))
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary_file)
@@ -135,5 +135,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                 [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores)],
                 names=["doc_id", "lang_pred", "score"])
 
-    return rows.mapInArrow(predict, T.StructType([
+    return map_batches(rows, predict, T.StructType([
         rows.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))

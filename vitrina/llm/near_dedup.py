@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import UnitTable, slices, staged
+from vitrina.llm.common import UnitTable, map_batches, slices, staged
 from vitrina.llm.graph import components
 
 # With these bands, a pair that is 80 % alike shares none once in 20 million.
@@ -111,7 +111,8 @@ def most_differing_bits(similarity: float, deviations: float = 4.5) -> int:
 
 
 def _word_table() -> UnitTable:
-    return UnitTable(lambda words: [xxhash.xxh64_digest(w.encode()) if w else b"" for w in words], np.uint64)
+    return UnitTable(lambda words: [xxhash.xxh64_digest(w.encode()) if w else b"" for w in words],
+                     np.uint64, limit=100_000)
 
 
 def _sets(batch: pa.RecordBatch, table: UnitTable, width: int):
@@ -138,7 +139,7 @@ def _signatures(rows: DataFrame, width: int) -> DataFrame:
                 names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
     longs = T.ArrayType(T.LongType())
-    return rows.mapInArrow(sign, T.StructType([
+    return map_batches(rows, sign, T.StructType([
         rows.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.BinaryType()),
         T.StructField("bands", longs), T.StructField("sketch", longs)]))
 
@@ -150,7 +151,7 @@ def _shingle_sets(rows: DataFrame, width: int) -> DataFrame:
             own = pa.array([s.view(np.int64) for s in _sets(batch, table, width)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), own], names=["doc_id", "shingles"])
 
-    return rows.mapInArrow(collect, T.StructType([
+    return map_batches(rows, collect, T.StructType([
         rows.schema["doc_id"], T.StructField("shingles", T.ArrayType(T.LongType()))]))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import UnitTable, slices, staged
+from vitrina.llm.common import UnitTable, map_batches, slices, staged
 
 
 def _word_encoder(tokenizer_file: str):
@@ -80,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
               *[T.StructField(k, T.LongType()) for k in ("start", "length", "ids_crc32")]]
     if with_ids:
         fields.append(T.StructField("ids", T.ArrayType(T.LongType())))
-    return rows.mapInArrow(cut, T.StructType(fields))
+    return map_batches(rows, cut, T.StructType(fields))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

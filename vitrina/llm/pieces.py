@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import UnitTable, slices
+from vitrina.llm.common import UnitTable, map_batches, slices
 
 SPACE = "▁"
 # A word with the spaces before it; trailing spaces are a unit of their own.
@@ -124,6 +124,6 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat)),
                  pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
 
-    return rows.mapInArrow(code, T.StructType([
+    return map_batches(rows, code, T.StructType([
         rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())),
         T.StructField("decoded", T.StringType())]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import slices
+from vitrina.llm.common import map_batches, slices
 
 # Texts are compressed in blocks this small, each on its own: the dictionary
 # then matters for every part of a long text, not just for its start.
@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(of(batch))], names=["doc_id", "score"])
 
-    return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+    return map_batches(rows, score, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float, text_col: str = "text") -> DataFrame:
@@ -140,4 +140,4 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float, text_col:
         for batch in slices(batches):
             yield batch.filter(pa.array(of(batch) >= threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs, keep, docs.schema)
