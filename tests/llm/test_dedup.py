@@ -65,6 +65,29 @@ def test_repeated_passages(spark):
     assert rows[1][1][span.start:span.end] == passage.upper() + "\n"
 
 
+def test_passages_pasted_anywhere(spark):
+    made, rows = random.Random(8), []
+    for i in range(60):  # pasted passages have other words around them, in one line without sentences
+        text = words(100 + i, made.choice([10, 70, 200]))
+        for _ in range(made.randrange(3)):
+            source = rows[made.randrange(len(rows))][1].split() if rows else text
+            start, size = made.randrange(len(source)), made.choice([30, 49, 50, 51, 90])
+            place = made.randrange(len(text))
+            text[place:place] = source[start:start + size]
+        rows.append((i, " ".join(text)))
+    rows += [(100, "same " * 300), (101, "other " + "same " * 200)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        own = text.split()
+        windows = [tuple(own[k:k + 50]) for k in range(len(own) - 49)]
+        gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(50)}
+        expected[i] = [w for k, w in enumerate(own) if k not in gone]
+        seen.update(windows)
+    found = {r.doc_id: r for r in drop_repeated_passages(table(spark, rows)).collect()}
+    assert {i: r.text.split() for i, r in found.items()} == expected
+    assert sum(len(r.removed) for r in found.values()) > 10
+
+
 def brute_force(rows, width, percent):
     """Component of each document, comparing every pair."""
     sets = {}

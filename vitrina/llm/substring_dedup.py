@@ -1,36 +1,149 @@
 """Removal of passages that already stand in an earlier document.
 
-Lines are cut once more after each sentence, since passages are often pasted
-into the middle of a paragraph.  The digests of these units are grouped over
-all documents; a unit found in several stays in the first, and elsewhere it
-goes if it belongs to a long enough run of such units.
+A passage may begin and end anywhere, so every run of ``min_words`` words (a
+window) counts.  Windows are not compared one by one: the lowest hash among a
+window's shorter runs is its anchor, neighbouring windows mostly share one, and
+equal windows have equal anchors wherever they stand.  Stretches of windows with
+one anchor are compared first, and single windows only where stretches with the
+same anchor differ.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vitrina.llm.common import ASCII_SPACE, UnitTable, map_batches, slices, staged
+
+WORD = re.compile(f"[^{ASCII_SPACE}]+")
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
+
+
+class WordRuns:
+    """Hashes of runs of words in a batch of texts, from prefix sums."""
+
+    def __init__(self, texts: pa.Array, table: UnitTable):
+        words, self.offsets = table.flat(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+        powers = np.cumprod(np.full(len(words), FACTOR, np.uint64))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
+        self.back = np.cumprod(np.full(len(words) + 1, INVERSE, np.uint64))
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        x = (self.sums[ends] - self.sums[starts]) * self.back[starts]
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(FACTOR)
+        return x ^ (x >> np.uint64(29))
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and start of every run of ``width`` words within one text."""
+        counts = np.maximum(np.diff(self.offsets) - width + 1, 0)
+        rows = np.repeat(np.arange(len(counts)), counts)
+        return rows, np.arange(len(rows)) + np.repeat(self.offsets[:-1] - np.cumsum(counts) + counts, counts)
+
+    def anchors(self, width: int) -> np.ndarray:
+        """The lowest hash among the runs of half the width in each window."""
+        short = max(1, width // 2)
+        starts = np.arange(max(0, len(self.sums) - short))
+        lowest, span, wanted = self.hashes(starts, starts + short), 1, width - short + 1
+        while span < wanted:
+            step = min(span, wanted - span)
+            lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
+        return lowest
+
+
+def _word_table() -> UnitTable:
+    return UnitTable(lambda words: [xxhash.xxh64_digest(w.encode()) if w else b"" for w in words],
+                     np.uint64, limit=100_000)
+
 
-from vitrina.llm.common import ASCII_SPACE, ascii_lower
+def _stretches(rows: DataFrame, width: int) -> DataFrame:
+    """Neighbouring windows with one anchor: their place, number and content."""
+    def cut(batches):
+        table = _word_table()
+        for batch in slices(batches):
+            runs = WordRuns(batch.column("_text"), table)
+            row, start = runs.windows(width)
+            anchor = runs.anchors(width)[start] if len(start) else np.zeros(0, np.uint64)
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1])
+            first = np.flatnonzero(new)
+            count = np.diff(np.append(first, len(row)))
+            row, start = row[first], start[first]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_id").take(pa.array(row)), batch.column("_row").take(pa.array(row)),
+                 pa.array(start - runs.offsets[row], pa.int32()), pa.array(count, pa.int32()),
+                 pa.array(anchor[first].view(np.int64)),
+                 pa.array(runs.hashes(start, start + count + width - 1).view(np.int64))],
+                names=["_id", "_row", "place", "count", "digest", "content"])
 
-# Cuts between characters, so that the units together are the whole text.
-UNIT_END = r"(?<=\n)|(?<=[.!?] )"
+    return map_batches(rows, cut, T.StructType([
+        rows.schema["_id"], T.StructField("_row", T.LongType()), T.StructField("place", T.IntegerType()),
+        T.StructField("count", T.IntegerType()), T.StructField("digest", T.LongType()),
+        T.StructField("content", T.LongType())]))
 
 
-def _normal(unit: Column) -> Column:
-    """A unit without white space and with A-Z lower-cased."""
-    return ascii_lower(F.translate(unit, ASCII_SPACE, ""))
+def _single_windows(rows: DataFrame, width: int) -> DataFrame:
+    """Every window of the stretches listed in ``places``."""
+    def cut(batches):
+        table = _word_table()
+        for batch in slices(batches, 4 << 20):
+            runs = WordRuns(batch.column("_text"), table)
+            places = batch.column("places")
+            row = pc.list_parent_indices(places).to_numpy()
+            place, count = (places.flatten().field(k).to_numpy() for k in ("place", "count"))
+            row = np.repeat(row, count)
+            place = np.arange(len(row)) + np.repeat(place - np.cumsum(count) + count, count)
+            start = place + runs.offsets[row]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_id").take(pa.array(row)), batch.column("_row").take(pa.array(row)),
+                 pa.array(place, pa.int32()), pa.array(runs.hashes(start, start + width).view(np.int64))],
+                names=["_id", "_row", "place", "digest"])
+
+    return map_batches(rows, cut, T.StructType([
+        rows.schema["_id"], T.StructField("_row", T.LongType()), T.StructField("place", T.IntegerType()),
+        T.StructField("digest", T.LongType())]))
+
+
+def _with_first(found: DataFrame, *more) -> DataFrame:
+    """Rows whose digest several documents have, with the first of these.
+
+    Joined on a part of the digest too, so that both sides are shuffled for the
+    join and Spark can split a very common digest.
+    """
+    found = found.withColumn("part", F.col("digest") % 1024)
+    shared = (found.groupBy("digest").agg(F.min("_id").alias("first_id"), F.max("_id").alias("last_id"),
+                                          F.max("part").alias("part"), *more)
+              .filter(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    return found.join(shared, ["digest", "part"])
+
+
+def _spans(text: str, places: list[dict], width: int) -> list[tuple[int, int]]:
+    """Character offsets of the words in windows, with the white space after them."""
+    starts = [0, *[m.start() for m in WORD.finditer(text)][1:], len(text)]
+    spans: list[tuple[int, int]] = []
+    for place, count in sorted((p["place"], p["count"]) for p in places):
+        begin, end = starts[place], starts[place + count + width - 1]
+        if spans and begin <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(end, spans[-1][1])
+        else:
+            spans.append((begin, end))
+    return spans
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           min_words: int = 25) -> DataFrame:
+                           min_words: int = 50) -> DataFrame:
     """Remove passages that a document with a smaller identifier has too.
 
-    A passage is a run of lines or sentences, each found in an earlier
-    document, of ``min_words`` words or more together.  A passage pasted into a
-    sentence is found without its first and last part, so ``min_words`` should
-    be about half of the shortest passage that matters; short stock phrases
-    then stay.
+    A passage is a run of ``min_words`` words or more, wherever it begins and
+    ends.  Words are runs without white space, A-Z lower-cased.  The white space
+    after a passage goes with it.
 
     Returns all columns of ``docs`` with the text rewritten, and ``removed``:
     an array of (start, end) character offsets in the original text.  Null and
@@ -38,40 +151,35 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     count for nothing.  Repeated rows and repeats within one document stay.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    own = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_row"), F.split(text, UNIT_END).alias("units"))
-    words = F.length("unit") - F.length(F.replace(F.btrim("unit"), F.lit(" "), F.lit("")))
-    found = (own.filter(F.col("_id").isNotNull())
-             .select("_id", "_row", F.posexplode("units").alias("place", "unit"))
-             .select("_id", "_row", "place", F.xxhash64(_normal(F.col("unit"))).alias("digest"),
-                     F.greatest(words, F.lit(1)).alias("words")))
-    # One digest may stand for two units once in a great many; a run of several
-    # repeated units never rests on one digest.  The joins take the word count
-    # too, so that both sides are shuffled for the join and Spark can split a
-    # very common unit.
-    shared = (found.groupBy("digest").agg(F.min("_id").alias("first_id"), F.max("_id").alias("last_id"),
-                                          F.max(F.col("digest") % 1024).alias("part"))
-              .filter(F.col("first_id") < F.col("last_id")))
-    later = (found.withColumn("part", F.col("digest") % 1024).join(shared, ["digest", "part"])
-             .filter(F.col("_id") > F.col("first_id")).select("_id", "_row", "place", "words").distinct())
-    in_order = Window.partitionBy("_id", "_row").orderBy("place")
-    runs = (later.withColumn("run", F.col("place") - F.row_number().over(in_order))
-            .groupBy("_id", "_row", "run")
-            .agg(F.sum("words").alias("words"), F.min("place").alias("begin"), F.max("place").alias("end"))
-            .filter(F.col("words") >= min_words)
-            .groupBy("_id", "_row").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("runs")))
-
-    keyed = docs.withColumns({"_id": F.col(id_col), "_row": F.xxhash64(text), "_units": F.split(text, UNIT_END)})
-    places = F.sequence(F.lit(0), F.size("_units") - 1)
-    dropped = F.flatten(F.transform("runs", lambda r: F.sequence(r["begin"], r["end"])))
-    kept = F.array_join(F.transform(F.array_except(places, dropped), lambda i: F.col("_units")[i]), "")
-
-    def offset(place: Column) -> Column:
-        """Characters before a unit."""
-        return F.length(F.array_join(F.slice("_units", 1, place), ""))
-
-    spans = F.transform("runs", lambda r: F.struct(offset(r["begin"]).alias("start"), offset(r["end"] + 1).alias("end")))
-    joined = keyed.join(runs, ["_id", "_row"], "left")
-    new_text = F.when(F.col("runs").isNull(), F.col(text_col)).otherwise(kept)
-    return joined.select(
-        *[new_text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-        F.coalesce(spans, F.array().cast("array<struct<start:int,end:int>>")).alias("removed"))
+    rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_row"), text.alias("_text")).filter(
+        F.col("_id").isNotNull())
+    alike = (F.min("content") == F.max("content")).alias("alike")
+    shared = staged(_with_first(staged(_stretches(rows, min_words), "passage-stretches"), alike)
+                    .filter(~F.col("alike") | (F.col("_id") > F.col("first_id")))
+                    .select("_id", "_row", "place", "count", "alike"), "passage-shared")
+    places = F.collect_set(F.struct("place", "count")).alias("places")
+    unclear = shared.filter(~F.col("alike")).groupBy("_id", "_row").agg(places)
+    single = staged(_single_windows(rows.join(unclear, ["_id", "_row"]), min_words), "passage-windows")
+    repeated = (_with_first(single).filter(F.col("_id") > F.col("first_id"))
+                .select("_id", "_row", "place", F.lit(1).alias("count"))
+                .unionByName(shared.filter("alike").drop("alike")).groupBy("_id", "_row").agg(places))
+
+    def rewrite(batches):
+        for batch in slices(batches):
+            texts, removed = batch.column(text_col).to_pylist(), [[]] * batch.num_rows
+            for i, own in enumerate(batch.column("_places").to_pylist()):
+                if own:
+                    removed[i] = _spans(texts[i], own, min_words)
+                    ends = [0, *[x for span in removed[i] for x in span], len(texts[i])]
+                    texts[i] = "".join(texts[i][a:b] for a, b in zip(ends[::2], ends[1::2]))
+            columns = [pa.array(texts, batch.schema.field(c).type) if c == text_col else batch.column(c) for c in docs_columns]
+            spans = pa.array([[{"start": a, "end": b} for a, b in own] for own in removed],
+                             pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+            yield pa.RecordBatch.from_arrays([*columns, spans], names=[*docs_columns, "removed"])
+
+    docs_columns = docs.columns
+    keyed = docs.withColumns({"_key_id": F.col(id_col), "_key_row": F.xxhash64(text)})
+    repeated = repeated.select(F.col("_id").alias("_key_id"), F.col("_row").alias("_key_row"), F.col("places").alias("_places"))
+    joined = keyed.join(repeated, ["_key_id", "_key_row"], "left").select(*docs_columns, "_places")
+    span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+    return map_batches(joined, rewrite, T.StructType([*docs.schema.fields, T.StructField("removed", T.ArrayType(span))]))
