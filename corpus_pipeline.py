@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that its predecessor kept and returns those it
-keeps, with the same columns; the last returns token sequences.  ``run`` writes
-each stage's result as Parquet to the cluster's shared folder.
+keeps, with the same columns; the last returns their token ids, placed in
+sequences.  ``run`` writes each stage's result as Parquet to the cluster's shared
+folder.
 """
 
 from __future__ import annotations
@@ -39,8 +40,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's place in token sequences of at most 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, queries.tokenizer_path("word_bpe_49k.json"))).drop("item")
+    """Every document's token ids and their place in sequences of at most 2048.
+
+    ``packing.packed_sequences`` puts the sequences together.
+    """
+    pieces = staged(packing.token_pieces(docs, queries.tokenizer_path("word_bpe_49k.json"), with_ids=True), "token-pieces")
+    return pieces.join(packing.pack(pieces.select("item", "length")).drop("length"), "item").drop("item")
 
 
 STAGES = [

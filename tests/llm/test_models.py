@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vitrina.llm.language import LanguageModel, identify_language, train_language, word_log_likelihood
 from vitrina.llm.neighbours import nearest
 from vitrina.llm.packing import best_fit, pack, packed_sequences, token_pieces
@@ -74,6 +75,18 @@ def test_packing(odd_docs):
     assert pack(token_pieces(odd_docs.limit(0), file)).count() == 0
 
 
+@needs_vocabularies
+def test_pipeline_returns_token_ids(spark, odd_docs):
+    rows = corpus_pipeline.pack_sequences(spark, odd_docs, "")
+    library = tokenizers.Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json")
+    found = rows.filter("doc_id is not null").orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(TEXTS):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        assert [x for r in found if r.doc_id == i for x in r.ids] == ids
+    sequences = {r.sequence_id: r.ids for r in packed_sequences(rows).collect()}
+    assert all(sequences[r.sequence_id][r.offset:r.offset + r.length] == r.ids for r in found)
+
+
 def test_best_fit_fills_the_fullest_bin():
     bins, offsets = best_fit(np.array([6, 5, 4, 3, 2]), 10)
     assert bins.tolist() == [0, 1, 0, 1, 1] and offsets.tolist() == [0, 0, 6, 5, 8]

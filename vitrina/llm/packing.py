@@ -64,14 +64,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                                        ("crc", zlib.crc32(part.tobytes()))):
                         out[key].append(value)
                     if with_ids:
-                        out["ids"].append(part.astype(np.int64))
+                        out["ids"].append(part.astype(np.int32))
             n = len(out["row"])
             columns = [pa.array(range(item, item + n), pa.int64()), batch.column("doc_id").take(pa.array(out["row"])),
                        pa.array(out["piece"], pa.int32()),
                        *[pa.array(out[k], pa.int64()) for k in ("start", "length", "crc")]]
             names = ["item", "doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                columns.append(pa.array(out["ids"], pa.list_(pa.int64())))
+                columns.append(pa.array(out["ids"], pa.list_(pa.int32())))
                 names.append("ids")
             item += n
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -79,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     fields = [T.StructField("item", T.LongType()), rows.schema["doc_id"], T.StructField("piece", T.IntegerType()),
               *[T.StructField(k, T.LongType()) for k in ("start", "length", "ids_crc32")]]
     if with_ids:
-        fields.append(T.StructField("ids", T.ArrayType(T.LongType())))
+        fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
     return map_batches(rows, cut, T.StructType(fields))
 
 
