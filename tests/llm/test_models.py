@@ -152,3 +152,10 @@ def test_quality(spark, odd_docs):
     assert all((scores[i] > 0.5) == (i % 2 == 0) for i in range(200, 300))
     one_class = train_quality(docs.filter("quality = 1"))
     assert all(0 <= r.score <= 1 for r in score_quality(odd_docs, one_class).collect())
+
+
+def test_copies_do_not_change_the_quality_model(spark):
+    made = random.Random(6)
+    rows = [(" ".join(made.choices(["ka", "lo", "mi", "ne", "tu"], k=60)), i % 2) for i in range(300)]
+    docs, copies = (spark.createDataFrame(r, "text string, quality int") for r in (rows, rows + rows[:1] * 600))
+    assert train_quality(copies, max_texts=100) == train_quality(docs, max_texts=100)

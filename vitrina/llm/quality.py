@@ -69,16 +69,18 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     """Fit the dictionaries and the calibration on labelled texts.
 
     At most about ``max_texts`` texts are used, drawn evenly by a hash of the
-    text; of each, the first ``max_chars`` characters.  These bounds hold for
+    text; of each, the first ``max_chars`` characters.  Copies of a text with
+    the same label count once.  These bounds hold for
     training only.  Rows with a null text or label are left out.  With texts
     of one class alone every score is that class's share.
     """
     rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
         F.substring(text_col, 1, max_chars).alias("text"), F.col(label_col).cast("int").alias("label"),
         F.pmod(F.xxhash64(text_col), F.lit(1_000_000)).alias("draw"))
-    total = rows.count()
+    total = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
+        F.count_distinct(F.xxhash64(text_col), F.col(label_col).cast("int"))).first()[0]
     sample = rows.filter(F.col("draw") < int(1_000_000 * min(1.0, max_texts / max(total, 1)))
-                         ).orderBy("draw", "text").select("text", "label").toArrow()
+                         ).distinct().orderBy("draw", "text", "label").select("text", "label").toArrow()
     texts = [t.encode() for t in sample.column("text").to_pylist()]
     labels = np.array(sample.column("label").to_pylist(), dtype=float)
     dictionaries = []
