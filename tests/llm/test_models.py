@@ -159,3 +159,13 @@ def test_copies_do_not_change_the_quality_model(spark):
     rows = [(" ".join(made.choices(["ka", "lo", "mi", "ne", "tu"], k=60)), i % 2) for i in range(300)]
     docs, copies = (spark.createDataFrame(r, "text string, quality int") for r in (rows, rows + rows[:1] * 600))
     assert train_quality(copies, max_texts=100) == train_quality(docs, max_texts=100)
+
+
+def test_quality_learns_from_whole_texts(spark):
+    made = random.Random(7)
+    start = "An opening that all texts share. " * 1000
+    text = lambda i, n: " ".join("".join(made.choices("kalomine" if i % 2 else "trugsbop", k=6)) for _ in range(n))
+    docs = spark.createDataFrame([(start + text(i, 3000), i % 2) for i in range(60)], "text string, quality int")
+    short = spark.createDataFrame([(i, text(i, 300)) for i in range(20)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_quality(short, train_quality(docs)).collect()}
+    assert min(scores[i] for i in range(1, 20, 2)) > max(scores[i] for i in range(0, 20, 2))

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import map_batches, slices
+from vitrina.llm.common import map_batches, slices, staged
 
 # Texts are compressed in blocks this small, each on its own: the dictionary
 # then matters for every part of a long text, not just for its start.
@@ -64,41 +65,76 @@ def _logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30) -> np.n
     return w
 
 
+def _drawn_blocks(texts: DataFrame, shares: dict[int, float]) -> pa.Table:
+    """Blocks from all parts of the texts, of each label its share."""
+    def draw(batches):
+        for batch in slices(batches):
+            found = []
+            for text, label, place in zip(*(batch.column(c).to_pylist() for c in ("text", "label", "draw"))):
+                content = text.encode()
+                starts = np.arange(0, len(content), BLOCK_BYTES)
+                chance = np.random.default_rng(xxhash.xxh64_intdigest(content)).random(len(starts))
+                found += [(label, place, start, content[start:start + BLOCK_BYTES])
+                          for start in starts[chance < shares[label]].tolist()]
+            kinds = {"label": pa.int32(), "draw": pa.int64(), "start": pa.int64(), "block": pa.binary()}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[k] for x in found], kind) for k, kind in enumerate(kinds.values())], names=list(kinds))
+
+    return map_batches(texts, draw, "label int, draw long, start long, block binary").orderBy(
+        "draw", "start", "block").toArrow()
+
+
+def _measured(texts: DataFrame, dictionaries: list[bytes]) -> np.ndarray:
+    """The label and the measures of every text."""
+    def measure(batches):
+        compressors = _compressors(*dictionaries)
+        for batch in slices(batches):
+            x = np.array([_measures(t.encode(), compressors) for t in batch.column("text").to_pylist()]).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, x.T)], names=["label", "a", "b", "c"])
+
+    found = map_batches(texts, measure, "label int, a double, b double, c double").orderBy("label", "a", "b", "c").toArrow()
+    return np.column_stack([c.to_numpy().astype(float) for c in found.columns])
+
+
 def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                  max_texts: int = 4000, max_chars: int = 20_000) -> QualityModel:
+                  max_texts: int = 4000, hash_col: str | None = None) -> QualityModel:
     """Fit the dictionaries and the calibration on labelled texts.
 
-    At most about ``max_texts`` texts are used, drawn evenly by a hash of the
-    text; of each, the first ``max_chars`` characters.  Copies of a text with
-    the same label count once.  These bounds hold for
-    training only.  Rows with a null text or label are left out.  With texts
+    About ``max_texts`` whole texts are used, drawn evenly by a hash of the
+    text.  Copies of a text with the same label count once.  This bound holds
+    for training only.  Rows with a null text or label are left out.  With texts
     of one class alone every score is that class's share.
+
+    ``hash_col`` may name a column with the text's ``xxhash64``.  Computed before
+    labels are joined, it spares that join the texts.
     """
-    rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
-        F.substring(text_col, 1, max_chars).alias("text"), F.col(label_col).cast("int").alias("label"),
-        F.pmod(F.xxhash64(text_col), F.lit(1_000_000)).alias("draw"))
-    total = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
-        F.count_distinct(F.xxhash64(text_col), F.col(label_col).cast("int"))).first()[0]
-    sample = rows.filter(F.col("draw") < int(1_000_000 * min(1.0, max_texts / max(total, 1)))
-                         ).distinct().orderBy("draw", "text", "label").select("text", "label").toArrow()
-    texts = [t.encode() for t in sample.column("text").to_pylist()]
-    labels = np.array(sample.column("label").to_pylist(), dtype=float)
-    dictionaries = []
+    text = F.col(text_col)
+    digest = F.col(hash_col) if hash_col else F.xxhash64(text)
+    rows = labelled.filter(text.isNotNull() & F.col(label_col).isin(0, 1)).select(
+        text.alias("text"), F.col(label_col).cast("int").alias("label"),
+        digest.alias("digest"), F.pmod(digest, F.lit(1_000_000)).alias("draw"), F.pmod(F.hash(text), F.lit(2)).alias("half"))
+    total = rows.select(F.count_distinct("digest", "label")).first()[0]
+    sample = staged(rows.filter(F.col("draw") < int(1_000_000 * min(1.0, max_texts / max(total, 1)))).distinct(),
+                    "quality-sample")
+    blocks = F.sum(F.ceil(F.octet_length("text") / BLOCK_BYTES))
+    sizes = {(r.half, r.label): r for r in sample.groupBy("half", "label").agg(
+        F.count(F.lit(1)).alias("texts"), blocks.alias("blocks")).collect()}
     # Half of the texts build the dictionaries, the others calibrate: a text
     # always compresses well with a dictionary that it is part of.
+    shares = {label: 100 * DICTIONARY_BYTES / BLOCK_BYTES / max(r.blocks, 1) for (half, label), r in sizes.items() if half == 0}
+    drawn = _drawn_blocks(sample.filter("half = 0"), shares).to_pydict()
+    dictionaries = []
     for label in (1, 0):
-        own = [t for t, y in zip(texts[::2], labels[::2]) if y == label]
-        blocks = [t[i:i + BLOCK_BYTES] for t in own for i in range(0, len(t), BLOCK_BYTES)]
-        step = max(1, len(blocks) * BLOCK_BYTES // (100 * DICTIONARY_BYTES))
+        own = [block for block, y in zip(drawn["block"], drawn["label"]) if y == label]
         try:
-            dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, blocks[::step]).as_bytes())
+            dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, own).as_bytes())
         except zstandard.ZstdError:  # too little text: use it as it stands
-            dictionaries.append(b"".join(blocks)[-DICTIONARY_BYTES:] or b"\n" * 8)
-    compressors = _compressors(*dictionaries)
-    x = np.array([_measures(t, compressors) for t in texts[1::2]]).reshape(-1, 3)
-    y = labels[1::2]
+            dictionaries.append(b"".join(own)[-DICTIONARY_BYTES:] or b"\n" * 8)
+    measured = _measured(sample.filter("half = 1"), dictionaries)
+    y, x = measured[:, 0], measured[:, 1:]
     if len(set(y)) < 2:
-        share = (labels.sum() + 0.5) / (len(labels) + 1)
+        good, texts = (sum(r.texts for (_, label), r in sizes.items() if label in of) for of in ((1,), (0, 1)))
+        share = (good + 0.5) / (texts + 1)
         return QualityModel(*dictionaries, (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0), (0.0,) * 3, (1.0,) * 3)
     centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     weights = _logistic((x - centre) / spread, y)

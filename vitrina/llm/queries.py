@@ -74,7 +74,8 @@ QUALITY_THRESHOLD = 0.3
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Learn from the labelled documents outside the held-out fold."""
     own = labels.filter(fold(F.col("doc_id"), 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    return quality.train_quality(docs.select("doc_id", "text").join(own, "doc_id"), label_col="label")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    return quality.train_quality(texts.join(own, "doc_id"), label_col="label", hash_col="digest")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
