@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import exact_dedup, language, line_dedup, near_dedup, neighbours, packing, pieces, quality, substring_dedup, warc
+from vitrina.llm import exact_dedup, language, lexical_search, line_dedup, near_dedup, neighbours, packing, pieces, quality, substring_dedup, vector_groups, warc
 from vitrina.session import shared_dir
 from vitrina.sources.tables import read_table
 
@@ -101,3 +101,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, tables_dir, "benchmark"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.9."""
+    return vector_groups.near_vectors(read_table(spark, tables_dir, "embeddings"))
