@@ -1,10 +1,18 @@
-"""Loads into the versioned store: load on arrival replays, catalog load keeps first URLs."""
+"""Loads into the versioned store: products are matched by url, replays change nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import os
+from decimal import Decimal
 
-from vitrina.plans import store as store_jobs
+import pytest
+
+from vitrina.operators.listing import listing_snapshot
+from vitrina.plans import loads
+from vitrina.plans.pipeline import assemble_product_details, validate_batch
+from vitrina.plans.store import catalog_store, clean_gpu_dataset
+from vitrina.session import job_dir
+from vitrina.sources.store import VersionedStore
 from vitrina.streaming.ingest import ingest_on_arrival
 
 
@@ -12,28 +20,138 @@ def test_ingest_replay_changes_nothing(spark, odd):
     first = sorted(map(tuple, ingest_on_arrival(spark, odd).collect()))
     second = sorted(map(tuple, ingest_on_arrival(spark, odd).collect()))
     assert first == second
-    by_key = {r[0]: r for r in first}
-    statuses = {r[3] for r in first}
-    assert statuses <= {"cargado", "rechazado", "omitido", "aceptado"}
-    # Only arrivals that trigger a load can be loaded.
-    assert all(r[5] for r in first if r[3] == "cargado")
-    assert by_key
-
-
-def test_load_catalog_publishes_all_tables_together(spark, sf001):
-    counts = {r.tabla: r.filas_entrada for r in store_jobs.load_catalog(spark, sf001).collect()}
-    assert set(counts) == {"catalog_products", "memory_specs", "gpu_specs", "star_counts",
-                           "product_reviews"}
-    st = store_jobs.catalog_store(spark, sf001)
-    version = st.current()
-    assert version is not None
-    stored = spark.read.parquet(f"{sf001}/catalog_products.parquet")
-    loaded = st.read("catalog_products", version)
-    # Existing products keep their first URL and category.
-    kept = (stored.select("producto_id", F.col("url").alias("u0"), F.col("categoria").alias("c0"))
-            .join(loaded, "producto_id"))
-    assert kept.where((F.col("url") != F.col("u0")) | (F.col("categoria") != F.col("c0"))).count() == 0
-    assert loaded.count() >= stored.count()
-    again = store_jobs.load_catalog(spark, sf001)
-    assert again.count() == len(counts)
-    assert st.read("catalog_products").count() == loaded.count()
+    assert first and {r[3] for r in first} <= {"cargado", "en espera", "omitido", "aceptado"}
+
+
+@pytest.mark.parametrize("early, late, missing", [
+    ("listing_entries", "detail_records", "falta el detalle"), ("detail_records", "listing_entries", "falta el listado")])
+def test_a_crawl_is_loaded_when_both_files_are_there(spark, sf001, tmp_path, early, late, missing):
+    def copy(name, mode="append", rows=True):
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (df if rows else df.limit(0)).write.mode(mode).parquet(str(tmp_path / f"{name}.parquet"))
+
+    for name in ("catalog_products", "memory_specs", "gpu_specs", "star_counts", "product_reviews", early):
+        copy(name)
+    for name in (late, "gpu_records"):
+        copy(name, rows=False)
+    first = ingest_on_arrival(spark, str(tmp_path)).collect()
+    assert [(r.estado, r.motivo, r.version) for r in first] == [("en espera", missing, None)]
+    copy(late)
+    second = ingest_on_arrival(spark, str(tmp_path)).collect()
+    assert [(r.estado, r.motivo, r.version) for r in second] == [("cargado", None, 1)] * 2
+
+
+def test_load_matches_products_by_url(spark, sf001):
+    counts = {r.tabla: r.filas_entrada for r in loads.load_catalog(spark, sf001).collect()}
+    assert set(counts) == {"catalog_products", "memory_specs", "gpu_specs", "star_counts", "product_reviews"}
+    store = catalog_store(spark, sf001)
+    stored = {r.producto_id: r for r in spark.read.parquet(f"{sf001}/catalog_products.parquet").collect()}
+    loaded = {r.producto_id: r for r in store.read("catalog_products").collect()}
+    cards = {r.url: r for r in listing_snapshot(spark.read.parquet(f"{sf001}/listing_entries.parquet")).collect()}
+    details = spark.read.parquet(f"{sf001}/detail_records.parquet").where("error is null").orderBy("extraido_en")
+    details = {r.url: r for r in details.collect()}
+    changed = 0
+    for key, old in stored.items():
+        new = loaded[key]
+        assert (new.url, new.categoria) == (old.url, old.categoria)
+        if new != old and old.categoria == "memoria_ram":
+            source = details.get(old.url) or cards[old.url]
+            assert float(new.precio) == pytest.approx(source["precio" if old.url in details else "precio_listado"])
+            assert new.sku == source.sku
+            changed += 1
+    assert changed > 100
+    assert {loaded[k].url for k in loaded.keys() - stored.keys()}.isdisjoint({r.url for r in stored.values()})
+    loads.load_catalog(spark, sf001)
+    assert {r.producto_id: r for r in store.read("catalog_products").collect()} == loaded
+
+
+CARD = "crawl_id long, url string, pagina_origen int, posicion_listado int, nombre string, sku string, " \
+       "precio_listado double, valoracion_listado double, num_opiniones_listado int, categoria string, " \
+       "crawled_at timestamp, source_key string"
+
+
+def test_products_of_older_crawls_and_deleted_ones_keep_their_place(spark, sf001, tmp_path):
+    """Both crawls are made up for the test; their positions name different products."""
+    def card(crawl, url, place, name, price):
+        return (crawl, url, 1, place, name, "sku", price, None, None, "memoria_ram", None, "k")
+
+    base = str(tmp_path / "tables")
+    for name in ("catalog_products", "memory_specs", "gpu_specs", "star_counts", "product_reviews"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{base}/{name}.parquet")
+    cards = spark.createDataFrame([
+        card(1, "a", 1, "A", 1.0), card(1, "b", 2, "B", 2.0), card(2, "b", 1, "B", 3.0), card(2, "a", 2, "A", None),
+        card(2, "c", 3, "C", 4.0)], CARD)
+    none = [spark.read.parquet(f"{sf001}/{name}.parquet").limit(0) for name in ("detail_records", "gpu_records")]
+    store = VersionedStore(spark, str(tmp_path / "store"), base, buckets=4)
+    loads.load_into(store, cards, *none, str(tmp_path / "staging"))
+    first = {r.url: (r.producto_id, r.nombre, float(r.precio)) for r in store.read("catalog_products").collect()}
+    assert {u: r[1:] for u, r in first.items()} == {"a": ("A", 1.0), "b": ("B", 3.0), "c": ("C", 4.0)}
+    assert {r[0] for r in first.values()} == {"ram_0001", "ram_0002", "ram_0003"}
+    assert [(r.url, r.campo) for r in store.read("rechazados").collect()] == [("a", "precio")]
+    store.publish({"catalog_products": store.read("catalog_products").where("url <> 'c'")})
+    later = spark.createDataFrame([card(3, "d", 1, "D", 1.0), card(3, "c", 2, "C", 5.0)], CARD)
+    loads.load_into(store, later, *none, str(tmp_path / "staging"))
+    second = {r.url: r.producto_id for r in store.read("catalog_products").collect()}
+    assert second == {u: r[0] for u, r in first.items()} | {"d": "ram_0004"}
+
+
+def product_page(name, price):
+    """A product page, made up for the test."""
+    review = ('{"author": "x", "reviewRating": {"ratingValue": 4}, "reviewBody": "va bien", "datePublished": "2025-01-02",'
+              ' "positiveNotes": {"itemListElement": [{"item": {"text": "silenciosa"}}, {"item": {"text": "barata"}}]}}')
+    return (f'<script type="application/ld+json">{{"@type": "Product", "name": "{name}", "sku": "s", "offers": {{"price": "{price}"}},'
+            f' "aggregateRating": {{"ratingCount": 3}}, "review": [{review}]}}</script><p>' + "x" * 50_000)
+
+
+def test_pages_refresh_the_catalog(spark, sf001, tmp_path):
+    for name in ("memory_specs", "gpu_specs", "star_counts", "product_reviews"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    products = spark.read.parquet(f"{sf001}/catalog_products.parquet").where("categoria = 'memoria_ram'").orderBy("producto_id").limit(3)
+    a, b, c = products.collect()
+    products.write.parquet(str(tmp_path / "catalog_products.parquet"))
+    spark.createDataFrame([
+        (1, a.url, 200, product_page("DDR4 8GB viejo", "9"), 1), (2, a.url, 200, product_page("DDR4 8GB", "10.005"), 2),
+        (3, a.url, 403, product_page("bloqueada", "1"), 3), (4, a.url, 200, product_page("DDR4", "a consultar"), 4),
+        (5, b.url, 503, "", 1), (6, "https://otra", 200, product_page("otra", "5"), 1),
+    ], "page_id long, url string, status int, html string, t int").selectExpr(
+        "page_id", "url", "status", "html", "timestamp_seconds(t) as fetched_at").write.parquet(str(tmp_path / "fetched_pages.parquet"))
+    found = loads.refresh_catalog_from_pages(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in found] == [(a.producto_id, 2, "DDR4 8GB", a.precio, Decimal("10.01"))]
+    store = catalog_store(spark, str(tmp_path), "refreshed")
+    after = {r.producto_id: r for r in store.read("catalog_products").collect()}
+    assert (after[a.producto_id].precio, after[a.producto_id].total_opiniones) == (Decimal("10.01"), 3)
+    assert (after[b.producto_id], after[c.producto_id]) == (b, c)
+    assert {r.page_id: r.motivo for r in store.read("paginas_descartadas").collect()} == {
+        3: "codigo HTTP 403", 4: "sin precio", 5: "codigo HTTP 503"}
+    assert [(r.producto_id, r.capacidad_gb) for r in store.read("memory_specs").collect()] == [(a.producto_id, 8)]
+    assert [(r.resena_id, r.texto_resena, r.pros) for r in store.read("product_reviews").collect()] == [
+        (f"{a.producto_id}_1", "va bien", "silenciosa | barata")]
+
+
+def test_a_blocked_fetch_hides_no_good_page(spark, sf001, tmp_path):
+    cards = spark.read.parquet(f"{sf001}/listing_entries.parquet").where("url <> ''").limit(1)
+    url = cards.first().url
+    cards.write.parquet(str(tmp_path / "listing_entries.parquet"))
+    spark.createDataFrame([(1, url, 200, product_page("buena", "7")), (2, url, 429, "espere")],
+                          "page_id long, url string, status int, html string").selectExpr(
+        "*", "timestamp_seconds(page_id) as fetched_at").write.parquet(str(tmp_path / "fetched_pages.parquet"))
+    row = assemble_product_details(spark, str(tmp_path)).first()
+    assert (row.nombre, row.precio, row.error, len(row.resenas), row.opiniones.total_opiniones) == ("buena", 7.0, None, 1, 3)
+
+
+def test_gate_covers_crawls_and_dataset_files(spark, sf001):
+    found = {(r.categoria, r.lote, r.regla): r.violaciones for r in validate_batch(spark, sf001).collect()}
+    cards = spark.read.parquet(f"{sf001}/gpu_records.parquet").toPandas()
+    for key, rows in cards.groupby("source_key"):
+        assert found["tarjeta_grafica", key, "id_unico"] == len(rows) - rows.id_producto.nunique()
+        assert found["tarjeta_grafica", key, "nombre_presente"] == (rows.modelo.fillna("") == "").sum()
+    crawls = {r.crawl_id for r in spark.read.parquet(f"{sf001}/listing_entries.parquet").select("crawl_id").distinct().collect()}
+    assert {lote for category, lote, _ in found if category == "memoria_ram"} == {str(c) for c in crawls}
+
+
+def test_published_graphics_card_tables_repeat_no_key(spark, sf001):
+    clean_gpu_dataset(spark, sf001)
+    out = os.path.join(job_dir(spark, "processed", sf001), "tarjetas_graficas")
+    for name in ("products", "specs", "star_counts"):
+        rows = spark.read.parquet(os.path.join(out, name))
+        assert rows.count() == rows.select("source_key", "producto_id").distinct().count() > 0

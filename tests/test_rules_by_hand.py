@@ -11,7 +11,8 @@ from vitrina.functions.encoding import repair_encoding
 from vitrina.functions.memory import title_capacity, title_frequency
 from vitrina.operators import catalog, extract, features
 from vitrina.plans import sentiment
-from vitrina.plans.store import catalog_store, clean_gpu_dataset, load_catalog
+from vitrina.plans.loads import load_catalog
+from vitrina.plans.store import catalog_store, clean_gpu_dataset
 from vitrina.sources.store import VersionedStore
 
 
@@ -94,7 +95,7 @@ def test_loads_keep_required_values_and_urls_unique(spark, request, which):
 
     assert repeated(after) <= repeated(before)
     assert after.count() > before.count()
-    assert store.read("rechazados").where("motivo is null").count() == 0
+    assert store.read("rechazados").where("campo is null").count() == 0
     rows = clean_gpu_dataset(spark, folder)
     assert rows.count() == spark.read.parquet(os.path.join(folder, "gpu_records.parquet")).count()
 

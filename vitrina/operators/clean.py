@@ -149,6 +149,19 @@ def conform_gpu_products(records: DataFrame) -> DataFrame:
         F.lit(True).alias("presente_en_detalle"))
 
 
+def gpu_file_gate(records: DataFrame) -> DataFrame:
+    """Per dataset file: rows, repeated ids and urls, missing names and prices, and whether it passes."""
+    price = F.coalesce(_nonzero(F.col("precio_fijo")), F.col("precio"))
+    counts = records.groupBy("source_key").agg(
+        F.count(F.lit(1)).alias("registros"),
+        (F.count(F.lit(1)) - F.count_distinct("id_producto")).alias("ids_repetidos"),
+        (F.count(F.lit(1)) - F.count_distinct("url") - F.max(F.col("url").isNull().cast("int"))).alias("urls_repetidas"),
+        F.count_if(F.col("modelo").isNull() | (F.col("modelo") == "")).alias("sin_nombre"),
+        F.count_if(price.isNull()).alias("sin_precio"))
+    faults = F.col("ids_repetidos") + F.col("urls_repetidas") + F.col("sin_nombre") + F.col("sin_precio")
+    return counts.withColumn("apto", faults == 0)
+
+
 def gpu_star_counts(records: DataFrame) -> DataFrame:
     """Star columns of graphics-card records as stored (threshold flags)."""
     return records.select(

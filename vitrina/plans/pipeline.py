@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,7 @@ from vitrina.functions.encoding import MOJIBAKE_MARKERS
 from vitrina.functions.memory import capacity_allowed
 from vitrina.operators import clean, extract, listing
 from vitrina.session import job_dir
-from vitrina.sources.store import last_per_key
-from vitrina.sources.tables import Tables
+from vitrina.sources.tables import GPU, MEMORY, Tables
 
 
 def cleaned_memory_batch(t: Tables) -> dict[str, DataFrame]:
@@ -80,8 +80,24 @@ def validate_batch_tables(batch: dict[str, DataFrame], by: str = "crawl_id") ->
 
 
 def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gate of every cleaned memory crawl before loading: one row per crawl and rule."""
-    return validate_batch_tables(cleaned_memory_batch(Tables(spark, tables_dir)))
+    """Gate of every cleaned batch before loading: one row per batch and rule.
+
+    A batch (``lote``) is a memory crawl, named by its number, or a
+    graphics-card file, named by its key.  0 violations everywhere passes.
+    """
+    t = Tables(spark, tables_dir)
+    staging = os.path.join(job_dir(spark, "validation", tables_dir), uuid.uuid4().hex)
+    batch = {}
+    for name, df in cleaned_memory_batch(t).items():  # every rule reads them, so they are cleaned once
+        df.write.parquet(os.path.join(staging, name))
+        batch[name] = spark.read.parquet(os.path.join(staging, name))
+    memory = validate_batch_tables(batch).select(F.lit(MEMORY).alias("categoria"), F.col("crawl_id").cast("string").alias("lote"),
+                                                 "regla", "violaciones")
+    rules = {"id_unico": "ids_repetidos", "url_unica": "urls_repetidas", "nombre_presente": "sin_nombre", "precio_presente": "sin_precio"}
+    graphics = clean.gpu_file_gate(t.gpu_records).select(
+        F.lit(GPU).alias("categoria"), F.col("source_key").alias("lote"),
+        F.inline(F.array(*[F.struct(F.lit(rule).alias("regla"), F.col(c).cast("long").alias("violaciones")) for rule, c in rules.items()])))
+    return memory.unionByName(graphics)
 
 
 def clean_memory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,85 +132,31 @@ def clean_memory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-def cleaned_catalog_batch(t: Tables) -> dict[str, DataFrame]:
-    """All memory crawls plus the graphics-card records, as one row per key.
-
-    Listing ids are given anew in every crawl, so a product's specs, counts and
-    reviews come from the crawl that its own row comes from: the latest.
-
-    A graphics-card product can appear in several dataset files; the last
-    record (by file, then position) wins, as the last row of a batch wins in
-    an upsert.
-    """
-    mem = cleaned_memory_batch(t)
-    latest = mem["catalog_products"].groupBy("producto_id").agg(F.max("crawl_id").alias("crawl_id"))
-    mem = {k: v.join(latest, ["producto_id", "crawl_id"], "left_semi") for k, v in mem.items()}
-    mem = {k: v if k == "catalog_products" else v.drop("crawl_id") for k, v in mem.items()}
-    gpu = t.gpu_records
-    gpu_products = (clean.conform_gpu_products(gpu).withColumn("fuente", F.lit("dataset_gpu"))
-                    .withColumnRenamed("posicion_listado", "posicion")
-                    .withColumn("posicion_listado", F.col("posicion")))
-    parts = {
-        "catalog_products": (mem["catalog_products"], gpu_products, "producto_id"),
-        "memory_specs": (mem["memory_specs"], None, "producto_id"),
-        "gpu_specs": (None, clean.conform_gpu_specs(gpu), "producto_id"),
-        "star_counts": (mem["star_counts"], clean.gpu_star_counts(gpu), "producto_id"),
-        "product_reviews": (mem["product_reviews"], clean.zip_gpu_reviews(gpu), "resena_id"),
-    }
-    out = {}
-    for name, (memory_rows, gpu_rows, key) in parts.items():
-        if gpu_rows is not None:
-            gpu_rows = last_per_key(gpu_rows, key, ["source_key", "posicion"]).drop(
-                "source_key", "posicion")
-        if memory_rows is None:
-            out[name] = gpu_rows
-        elif gpu_rows is None:
-            out[name] = memory_rows
-        else:
-            out[name] = memory_rows.unionByName(gpu_rows, allowMissingColumns=True)
-    return out
-
-
 def assemble_product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested detail record per listed product from its fetched page, or an error row.
 
-    Listed cards (every crawl's snapshot) join the fetched pages on URL (the
-    latest fetch of each URL).  A page without a Product, reviews and a
-    rating count becomes an error row; otherwise page name, SKU and price
-    override the listing's.
+    Listed cards (every crawl's snapshot) join the latest page of their url
+    that is not blocked and has a Product, reviews or a rating count.  Page
+    name, SKU and price override the listing's.  Without such a page, the
+    error says what is wrong with the latest one.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = Tables(spark, tables_dir)
-    snapshot = listing.listing_snapshot(t.listing_entries)
-    pages = (t.fetched_pages.groupBy("url")
-             .agg(F.max_by(F.struct("page_id", "status", "html"), "fetched_at").alias("p"))
-             .select("url", "p.page_id", "p.status", "p.html"))
-    offers = extract.offers(pages)
-    ratings = extract.merge_rating_summary(pages)
-    reviews = (extract.page_reviews(pages).groupBy("page_id")
-               .agg(F.sort_array(F.collect_list(F.struct("orden", "usuario", "valoracion",
-                                                         "texto", "fecha", "pros", "contras",
-                                                         "tiene_imagen"))).alias("resenas")))
-    j = (snapshot.select("crawl_id", "producto_id", "url", F.col("nombre").alias("l_nombre"),
-                         F.col("sku").alias("l_sku"), "precio_listado")
-         .join(pages.select("url", "page_id"), "url", "left")
-         .join(offers.select("page_id", F.col("nombre").alias("p_nombre"),
-                             F.col("sku").alias("p_sku"), F.col("precio").alias("p_precio"),
-                             F.lit(True).alias("con_producto")), "page_id", "left")
-         .join(ratings, "page_id", "left")
-         .join(reviews, "page_id", "left"))
-    ok = F.col("page_id").isNotNull() & (
-        F.col("con_producto").isNotNull() | (F.coalesce(F.size("resenas"), F.lit(0)) > 0)
-        | (F.coalesce(F.col("total_opiniones"), F.lit(0)) > 0))
-    stars = F.struct(*[F.col(f"estrellas_{k}") for k in (5, 4, 3, 2, 1)])
+    has_content = F.col("con_producto") | (F.size("resenas") > 0) | (F.coalesce("valoraciones.total_opiniones", F.lit(0)) > 0)
+    facts = extract.page_facts(t.fetched_pages).withColumn("motivo", F.coalesce(
+        "motivo", F.when(~F.coalesce(has_content, F.lit(False)), "ficha sin producto, resenas ni valoraciones")))
+    # A usable page always goes before one that is not, however late that came.
+    page = F.struct(*[c for c in facts.columns if c != "url"])
+    pages = facts.groupBy("url").agg(F.max_by(page, F.struct(F.col("motivo").isNull(), "fetched_at", "page_id")).alias("p"))
+    j = listing.listing_snapshot(t.listing_entries).join(pages, "url", "left")
+    ok = F.col("p").isNotNull() & F.col("p.motivo").isNull()
+    ratings = ("total_opiniones", "total_resenas_con_texto", "valoracion_media", "porcentaje_recomendacion",
+               "recomendaciones", "fuente_desglose")
+    stars = F.struct(*[F.col(f"p.valoraciones.estrellas_{k}") for k in (5, 4, 3, 2, 1)])
     return j.select(
         "crawl_id", F.col("producto_id").alias("id"), "url",
-        F.when(ok, F.coalesce("p_nombre", "l_nombre")).alias("nombre"),
-        F.when(ok, F.coalesce("p_sku", "l_sku")).alias("sku"),
-        F.when(ok, F.coalesce("p_precio", "precio_listado")).alias("precio"),
-        F.when(ok, F.struct("total_opiniones", "total_resenas_con_texto", "valoracion_media",
-                            "porcentaje_recomendacion", "recomendaciones", "fuente_desglose",
-                            stars.alias("desglose_estrellas"))).alias("opiniones"),
-        F.when(ok, F.col("resenas")).alias("resenas"),
-        F.when(~ok, F.when(F.col("page_id").isNull(), F.lit("pagina no descargada"))
-               .otherwise(F.lit("ficha sin producto, resenas ni valoraciones"))).alias("error"))
+        *[F.when(ok, F.coalesce(f"p.oferta.{new}", old)).alias(new)
+          for new, old in (("nombre", "nombre"), ("sku", "sku"), ("precio", "precio_listado"))],
+        F.when(ok, F.struct(*[F.col(f"p.valoraciones.{c}") for c in ratings], stars.alias("desglose_estrellas"))).alias("opiniones"),
+        F.when(ok, F.col("p.resenas")).alias("resenas"),
+        F.when(F.col("p").isNull(), "pagina no descargada").otherwise(F.col("p.motivo")).alias("error"))

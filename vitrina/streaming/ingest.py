@@ -1,12 +1,11 @@
-"""Load on arrival: raw snapshot files stream in, are routed, cleaned, gated and upserted.
-
-Two file streams (memory detail snapshots, graphics-card datasets) feed the
-same versioned catalog store.  For every micro-batch the arrivals are routed
-by object key; arrivals that trigger a load are cleaned together with their
-sibling listing cards, validated, and upserted as one new store version.
-Each arrival gets a status row.  The file source records processed files in
-the checkpoint, so a restart resumes after the last committed batch and a
-file that was already loaded is not read again.
+"""Load on arrival: snapshot files stream in, wait for their counterpart, and are loaded.
+
+A memory crawl arrives as two files, its listing and its details, in either
+order.  The stream's state remembers what has arrived of each crawl; when both
+files are there, the crawl is loaded.  A graphics-card dataset is loaded on its
+own.  Every file gets a status.  The checkpoint records which files were read,
+so a restart resumes after the last committed batch and a replay changes
+nothing.
 """
 
 from __future__ import annotations
@@ -16,147 +15,89 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import clean, listing
-from vitrina.plans.pipeline import validate_batch_tables
+from vitrina.plans.loads import load_into
 from vitrina.session import job_dir
-from vitrina.sources.schema import conform
-from vitrina.sources.store import VersionedStore, upsert
+from vitrina.sources.store import VersionedStore
 from vitrina.sources.tables import Tables
 from vitrina.streaming.arrivals import route_keys
 from vitrina.streaming.jobs import file_stream
 
-KEYS = {"catalog_products": "producto_id", "memory_specs": "producto_id",
-        "gpu_specs": "producto_id", "star_counts": "producto_id", "product_reviews": "resena_id"}
-# Columns an existing row keeps when a load brings the same key again.
-KEEP_STORED = {"catalog_products": ("url", "categoria"), "product_reviews": ("producto_id",)}
+# The snapshot files of a batch of data, each a column of the stream's state.
+KINDS = ("listado", "detalle", "graficas")
+WAITING = {"listado": "falta el detalle", "detalle": "falta el listado"}
 
 
-def _latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the highest ``order`` per key.
-
-    The maximum of a struct led by ``order`` is a partial aggregate, so a key
-    repeated across many files is reduced map-side rather than gathered
-    into one task; the other columns break ties deterministically.
-    """
-    rest = [c for c in df.columns if c not in (key, order)]
-    return (df.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("__r"))
-            .select(key, *[F.col("__r")[c].alias(c) for c in rest]))
+def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl or dataset file (``lote``), the object keys that have arrived so far."""
+    sources = {"listado": ("listing_entries", F.col("crawl_id").cast("string")),
+               "detalle": ("detail_records", F.col("crawl_id").cast("string")), "graficas": ("gpu_records", F.col("source_key"))}
+    events = None
+    for kind, (table, batch) in sources.items():
+        own = file_stream(spark, tables_dir, table).select(
+            batch.alias("lote"), *[(F.col("source_key") if k == kind else F.lit(None).cast("string")).alias(k) for k in KINDS])
+        events = own if events is None else events.unionByName(own)
+    return events.groupBy("lote").agg(*[F.max(k).alias(k) for k in KINDS])
 
 
-def _stage(batch: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write a micro-batch's cleaned tables once and read them back.
+def judged(arrived: DataFrame) -> DataFrame:
+    """One row per arrived file: its routing, and whether its batch can be loaded.
 
-    Validation and the upserts then read small staged files instead of
-    recomputing the cleaning, and the lineage is cut.
+    A batch is loaded when the file that triggers a load is there, and for a
+    memory crawl the listing too.
     """
-    out = {}
-    for name, df in batch.items():
-        path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
-        out[name] = df.sparkSession.read.parquet(path)
-    return out
-
-
-def _upsert_batch(store: VersionedStore, batch: dict[str, DataFrame]) -> int | None:
-    """Upsert the non-empty tables of a batch as one new version (None when nothing to load)."""
-    new = {}
-    for name, df in batch.items():
-        if df.isEmpty():
-            continue
-        rows = conform(df, name)
-        new[name] = upsert(store.read(name), rows, KEYS[name], KEEP_STORED.get(name, ()))
-    return store.publish(new) if new else None
-
-
-def _status(routed: DataFrame, loaded: DataFrame, version: int | None, batch_id: int) -> DataFrame:
-    return (routed.join(loaded, "source_key", "left")
-            .select("source_key", "zona", "categoria",
-                    F.when(F.col("dispara_carga") & F.col("filas").isNotNull(), F.lit("cargado"))
-                    .when(F.col("dispara_carga"), F.lit("rechazado"))
-                    .otherwise(F.col("estado")).alias("estado"),
-                    F.when(F.col("dispara_carga") & F.col("filas").isNull(),
-                           F.lit("no pasa la validacion")).otherwise(F.col("motivo"))
-                    .alias("motivo"), "dispara_carga", F.coalesce("filas", F.lit(0)).alias("filas"),
-                    F.lit(version).cast("int").alias("version"), F.lit(batch_id).alias("lote")))
-
-
-def memory_batch_handler(spark: SparkSession, tables: Tables, store: VersionedStore,
-                         status_path: str, staging: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_keys(batch.select("source_key").distinct()).persist()
-        triggered = routed.where("dispara_carga").select("source_key")
-        details = batch.join(triggered, "source_key", "left_semi")
-        crawls = details.select("crawl_id").distinct()
-        cards = tables.listing_entries.join(crawls, "crawl_id", "left_semi")
-        latest = clean.latest_detail_per_id(details)
-        snapshot = listing.listing_snapshot(cards)
-        cleaned = _stage({
-            "catalog_products": clean.memory_products(snapshot, latest),
-            "memory_specs": clean.memory_specs(latest),
-            "star_counts": clean.memory_star_counts(latest),
-            "product_reviews": clean.memory_reviews(latest),
-        }, os.path.join(staging, "memoria", str(batch_id)))
-        problems = validate_batch_tables(cleaned)
-        rejected = problems.where(F.col("violaciones") > 0).select("crawl_id").distinct()
-        key_of = {"product_reviews": "resena_id"}
-        batch_tables = {name: _latest_per_key(df.join(rejected, "crawl_id", "left_anti"),
-                                              key_of.get(name, "producto_id"), "crawl_id")
-                        for name, df in cleaned.items()}
-        version = _upsert_batch(store, batch_tables)
-        loaded = (details.join(rejected, "crawl_id", "left_anti")
-                  .groupBy("source_key").agg(F.count(F.lit(1)).alias("filas")))
-        _status(routed, loaded, version, batch_id).write.mode("append").parquet(status_path)
-        routed.unpersist()
-    return handle
-
-
-def gpu_batch_handler(store: VersionedStore, status_path: str, staging: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_keys(batch.select("source_key").distinct()).persist()
-        records = batch.join(routed.where("dispara_carga").select("source_key"),
-                             "source_key", "left_semi")
-        products = clean.conform_gpu_products(records).withColumn("fuente", F.lit("dataset_gpu"))
-        order = F.struct("source_key", "posicion_listado")
-        cleaned = {
-            "catalog_products": products.withColumn("__o", order),
-            "gpu_specs": clean.conform_gpu_specs(records).withColumn(
-                "__o", F.struct("source_key", "posicion")),
-            "star_counts": clean.gpu_star_counts(records).withColumn(
-                "__o", F.struct("source_key", "posicion")),
-            "product_reviews": clean.zip_gpu_reviews(records).withColumn(
-                "__o", F.struct("source_key", "posicion")),
-        }
-        key_of = {"product_reviews": "resena_id"}
-        batch_tables = _stage({name: _latest_per_key(df, key_of.get(name, "producto_id"), "__o")
-                               for name, df in cleaned.items()},
-                              os.path.join(staging, "graficas", str(batch_id)))
-        version = _upsert_batch(store, batch_tables)
-        loaded = records.groupBy("source_key").agg(F.count(F.lit(1)).alias("filas"))
-        _status(routed, loaded, version, batch_id).write.mode("append").parquet(status_path)
-        routed.unpersist()
-    return handle
+    files = arrived.select("lote", *KINDS, F.explode(F.array(*[
+        F.struct(F.lit(k).alias("tipo"), F.col(k).alias("source_key")) for k in KINDS])).alias("f")).select(
+            "lote", *KINDS, "f.*").where(F.col("source_key").isNotNull())
+    routed = route_keys(files.select("source_key").distinct())
+    files = files.join(routed, "source_key")
+    ready = F.col("dispara_carga") & (F.col("graficas").isNotNull() | F.col("listado").isNotNull())
+    batches = files.groupBy("lote").agg(F.max(ready).alias("listo"))
+    waits = F.create_map(*[F.lit(x) for pair in WAITING.items() for x in pair])[F.col("tipo")]
+    taken = F.col("estado") == "aceptado"
+    alone = F.col("listado").isNull() | F.col("detalle").isNull()
+    return files.join(batches, "lote").select(
+        "lote", "source_key", "tipo", "zona", "categoria",
+        F.when(taken & F.col("listo"), "cargado").when(taken & alone & waits.isNotNull(), "en espera")
+        .otherwise(F.col("estado")).alias("estado"),
+        F.when(taken & ~F.col("listo") & alone, waits).otherwise(F.col("motivo")).alias("motivo"), "dispara_carga")
 
 
 def ingest_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route, clean, gate and upsert raw snapshot files as they arrive; per-arrival status."""
+    """Load raw snapshot files as they arrive; one status row per file.
+
+    The status is ``cargado`` (with the store version), ``en espera`` (for the
+    other file of its crawl), ``aceptado`` (known, but loads nothing) or
+    ``omitido``.  Values for which rows were rejected stand in the store's table
+    ``rechazados``.
+    """
     root = job_dir(spark, "ingest_on_arrival", tables_dir)
-    tables = Tables(spark, tables_dir)
+    tables, status_path = Tables(spark, tables_dir), os.path.join(root, "status")
     store = VersionedStore(spark, os.path.join(root, "store"), tables_dir)
-    status_path = os.path.join(root, "status")
-    staging = os.path.join(root, "staging")
-    streams = (
-        ("detail_records", memory_batch_handler(spark, tables, store, status_path, staging)),
-        ("gpu_records", gpu_batch_handler(store, status_path, staging)),
-    )
-    for table, handler in streams:
-        query = (file_stream(spark, tables_dir, table).writeStream
-                 .option("checkpointLocation", os.path.join(root, "checkpoint", table))
-                 .foreachBatch(handler).trigger(availableNow=True).start())
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        files_path = os.path.join(root, "files", str(batch_id))
+        judged(changed).write.mode("overwrite").parquet(files_path)
+        files = spark.read.parquet(files_path)
+        loaded = files.where("estado = 'cargado'")
+        version = None
+        if not loaded.isEmpty():
+            crawls = loaded.where("tipo <> 'graficas'").select(F.col("lote").cast("long").alias("crawl_id")).distinct()
+            datasets = loaded.where("tipo = 'graficas'").select("source_key")
+            version, _ = load_into(
+                store, tables.listing_entries.join(crawls, "crawl_id", "left_semi"),
+                tables.detail_records.join(crawls, "crawl_id", "left_semi"),
+                tables.gpu_records.join(datasets, "source_key", "left_semi"), os.path.join(root, "staging"))
+        (files.drop("lote", "tipo").withColumns({
+            "version": F.when(F.col("estado") == "cargado", F.lit(version)).cast("int")})
+         .write.mode("overwrite").parquet(os.path.join(status_path, f"entrega={batch_id}")))
+
+    query = (arrivals(spark, tables_dir).writeStream.outputMode("update")
+             .option("checkpointLocation", os.path.join(root, "checkpoint"))
+             .foreachBatch(handle).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
     status = spark.read.parquet(status_path)
-    return (status.groupBy("source_key")
-            .agg(F.max_by(F.struct(*[c for c in status.columns if c != "source_key"]), "lote")
-                 .alias("s"))
-            .select("source_key", "s.*"))
+    return status.groupBy("source_key").agg(
+        F.max_by(F.struct(*[c for c in status.columns if c not in ("source_key", "entrega")]), "entrega").alias("s")
+    ).select("source_key", "s.*")
