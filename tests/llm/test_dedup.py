@@ -61,6 +61,8 @@ def test_repeated_passages(spark):
     assert found[1].text == rows[0][1] and found[3].text == rows[2][1] and found[4].text is None
     assert found[None].text == passage and found[5].text == ""
     assert found[2].text == "Begin of another text. Its own end."
+    clashing = table(spark, rows).withColumnsRenamed({"digest": "removed", "component": "_places", "_row": "_key_id"})
+    assert {r.doc_id: r.text for r in drop_repeated_passages(clashing).collect()} == {i: r.text for i, r in found.items()}
     (span,) = found[2].removed
     assert rows[1][1][span.start:span.end] == passage.upper() + "\n"
 

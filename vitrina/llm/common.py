@@ -27,6 +27,14 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())))
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores in front as it takes to be none of ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
@@ -62,24 +70,27 @@ class UnitTable:
 
     ``compute`` turns a list of units into a list of ``bytes``, each a packed
     array of ``dtype``.  Units are remembered between batches of a task up to
-    ``limit`` entries, so memory stays bounded whatever the vocabulary.
+    ``limit`` entries, so memory stays bounded whatever the vocabulary.  When half
+    as many are new, those not seen since the last such time are forgotten.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], dtype, limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], dtype, limit: int = 600_000):
         self.compute, self.dtype, self.limit = compute, np.dtype(dtype), limit
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def lookup(self, units: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, units))
+        found = list(map(self.recent.get, units))
         missing = [i for i, value in enumerate(found) if value is None]
-        if missing:
-            if len(self.known) + len(missing) > self.limit:
-                self.known.clear()
-            new = [units[i] for i in missing]
-            for i, unit, value in zip(missing, new, self.compute(new), strict=True):
-                found[i] = value
-                if len(self.known) < self.limit:
-                    self.known[unit] = value
+        for i in missing:
+            found[i] = self.older.get(units[i])
+        new = [i for i in missing if found[i] is None]
+        for i, value in zip(new, self.compute([units[i] for i in new]) if new else [], strict=True):
+            found[i] = value
+        for i in missing:
+            if 2 * len(self.recent) >= self.limit:
+                self.older, self.recent = self.recent, {}
+            self.recent[units[i]] = found[i]
         return found
 
     def flat(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

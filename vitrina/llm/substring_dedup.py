@@ -4,8 +4,8 @@ A passage may begin and end anywhere, so every run of ``min_words`` words (a
 window) counts.  Windows are not compared one by one: the lowest hash among a
 window's shorter runs is its anchor, neighbouring windows mostly share one, and
 equal windows have equal anchors wherever they stand.  Stretches of windows with
-one anchor are compared first, and single windows only where stretches with the
-same anchor differ.
+one anchor are compared first, shorter runs of windows where stretches with the
+same anchor differ, and single windows only at the ends of what is repeated.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.llm.common import ASCII_SPACE, UnitTable, map_batches, slices, staged
+from vitrina.llm.common import ASCII_SPACE, UnitTable, free_name, map_batches, slices, staged
 
 WORD = re.compile(f"[^{ASCII_SPACE}]+")
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
+# One window in this many ends a run of windows.
+RUN = 8
 
 
 class WordRuns:
@@ -89,8 +91,12 @@ def _stretches(rows: DataFrame, width: int) -> DataFrame:
         T.StructField("content", T.LongType())]))
 
 
-def _single_windows(rows: DataFrame, width: int) -> DataFrame:
-    """Every window of the stretches listed in ``places``."""
+def _windows(rows: DataFrame, width: int, run: int) -> DataFrame:
+    """Every window of the stretches listed in ``places``, in runs of about ``run``.
+
+    A run ends after a window whose own hash says so, wherever that stands, so
+    equal texts have equal runs.
+    """
     def cut(batches):
         table = _word_table()
         for batch in slices(batches, 4 << 20):
@@ -98,17 +104,26 @@ def _single_windows(rows: DataFrame, width: int) -> DataFrame:
             places = batch.column("places")
             row = pc.list_parent_indices(places).to_numpy()
             place, count = (places.flatten().field(k).to_numpy() for k in ("place", "count"))
+            order = np.lexsort((place, row))
+            row, place, count = row[order], place[order], count[order]
             row = np.repeat(row, count)
             place = np.arange(len(row)) + np.repeat(place - np.cumsum(count) + count, count)
             start = place + runs.offsets[row]
+            own = runs.hashes(start, start + width)
+            new = np.ones(len(row), bool)
+            new[1:] = (np.diff(start) != 1) | (np.diff(row) != 0) | (own[:-1] % np.uint64(run) == 0)
+            first = np.flatnonzero(new)
+            count = np.diff(np.append(first, len(row)))
+            row, start = row[first], start[first]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_id").take(pa.array(row)), batch.column("_row").take(pa.array(row)),
-                 pa.array(place, pa.int32()), pa.array(runs.hashes(start, start + width).view(np.int64))],
-                names=["_id", "_row", "place", "digest"])
+                 pa.array(start - runs.offsets[row], pa.int32()), pa.array(count, pa.int32()),
+                 pa.array(runs.hashes(start, start + count + width - 1).view(np.int64))],
+                names=["_id", "_row", "place", "count", "digest"])
 
     return map_batches(rows, cut, T.StructType([
         rows.schema["_id"], T.StructField("_row", T.LongType()), T.StructField("place", T.IntegerType()),
-        T.StructField("digest", T.LongType())]))
+        T.StructField("count", T.IntegerType()), T.StructField("digest", T.LongType())]))
 
 
 def _with_first(found: DataFrame, *more) -> DataFrame:
@@ -146,7 +161,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     after a passage goes with it.
 
     Returns all columns of ``docs`` with the text rewritten, and ``removed``:
-    an array of (start, end) character offsets in the original text.  Null and
+    an array of (start, end) character offsets in the original text, which takes
+    the place of a column of that name.  Null and
     empty texts stay as they are.  Rows with a null identifier stay whole and
     count for nothing.  Repeated rows and repeats within one document stay.
     """
@@ -158,16 +174,24 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     .filter(~F.col("alike") | (F.col("_id") > F.col("first_id")))
                     .select("_id", "_row", "place", "count", "alike"), "passage-shared")
     places = F.collect_set(F.struct("place", "count")).alias("places")
-    unclear = shared.filter(~F.col("alike")).groupBy("_id", "_row").agg(places)
-    single = staged(_single_windows(rows.join(unclear, ["_id", "_row"]), min_words), "passage-windows")
-    repeated = (_with_first(single).filter(F.col("_id") > F.col("first_id"))
-                .select("_id", "_row", "place", F.lit(1).alias("count"))
-                .unionByName(shared.filter("alike").drop("alike")).groupBy("_id", "_row").agg(places))
+    later, unit = F.col("_id") > F.col("first_id"), ["_id", "_row", "place", "count"]
+
+    def open_windows(where: DataFrame, run: int) -> DataFrame:
+        return staged(_windows(rows.join(where.groupBy("_id", "_row").agg(places), ["_id", "_row"]), min_words, run), "passage-windows")
+
+    runs = open_windows(shared.filter(~F.col("alike")), RUN)
+    repeated_runs = staged(_with_first(runs).filter(later).select(*unit), "passage-runs")
+    # An earlier document may still have a part of the other runs.
+    single = open_windows(runs.join(repeated_runs, unit, "left_anti"), 1)
+    repeated = (_with_first(single).filter(later).select(*unit).unionByName(repeated_runs)
+                .unionByName(shared.filter("alike").select(*unit)).groupBy("_id", "_row").agg(places))
+
+    docs_columns, places_col = [c for c in docs.columns if c != "removed"], free_name("_places", docs.columns)
 
     def rewrite(batches):
         for batch in slices(batches):
             texts, removed = batch.column(text_col).to_pylist(), [[]] * batch.num_rows
-            for i, own in enumerate(batch.column("_places").to_pylist()):
+            for i, own in enumerate(batch.column(places_col).to_pylist()):
                 if own:
                     removed[i] = _spans(texts[i], own, min_words)
                     ends = [0, *[x for span in removed[i] for x in span], len(texts[i])]
@@ -177,9 +201,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                              pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([*columns, spans], names=[*docs_columns, "removed"])
 
-    docs_columns = docs.columns
-    keyed = docs.withColumns({"_key_id": F.col(id_col), "_key_row": F.xxhash64(text)})
-    repeated = repeated.select(F.col("_id").alias("_key_id"), F.col("_row").alias("_key_row"), F.col("places").alias("_places"))
-    joined = keyed.join(repeated, ["_key_id", "_key_row"], "left").select(*docs_columns, "_places")
+    key_id, key_row = free_name("_key_id", docs.columns), free_name("_key_row", docs.columns)
+    keyed = docs.select(*docs_columns, F.col(id_col).alias(key_id), F.xxhash64(text).alias(key_row))
+    repeated = repeated.select(F.col("_id").alias(key_id), F.col("_row").alias(key_row), F.col("places").alias(places_col))
+    joined = keyed.join(repeated, [key_id, key_row], "left").select(*docs_columns, places_col)
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
-    return map_batches(joined, rewrite, T.StructType([*docs.schema.fields, T.StructField("removed", T.ArrayType(span))]))
+    return map_batches(joined, rewrite, T.StructType([
+        *[docs.schema[c] for c in docs_columns], T.StructField("removed", T.ArrayType(span))]))
