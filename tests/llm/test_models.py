@@ -4,6 +4,7 @@ import math
 import os
 import random
 import zlib
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -131,6 +132,24 @@ def test_word_likelihood_sums_all_segmentations():
 
 
 @needs_vocabularies
+def test_long_words_are_scored_whole():
+    """Every word is long enough for its probability to need scaling."""
+    pieces = {"a": (0.1, 0.1), "aaa": (1e-3, 1e-3), "xyz": (1e-2, 1e-9), "▁": (0.5, 0.5)}
+    model = LanguageModel(("l", "m"), pieces, 3)
+    for before in (0, 36, 37, 38, 39, 40, 2000):
+        word = "a" * before + "xyz" + "a" * 700
+        total = [[Decimal(1)], [Decimal(1)]]
+        for end in range(1, len(word) + 2):
+            text = "▁" + word
+            for k, own in enumerate(total):
+                own.append(own[-1] * Decimal("1e-7") + sum(
+                    (own[start] * Decimal(pieces[text[start:end]][k]) for start in range(max(0, end - 3), end)
+                     if text[start:end] in pieces), Decimal(0)))
+        found = word_log_likelihood(word, model)
+        assert found == pytest.approx([float(own[-1].ln()) for own in total], rel=1e-9)
+        assert found[0] - found[1] > 10
+
+
 def test_language(spark, odd_docs):
     words = {"en": "the house is small and the dog is old", "de": "das haus ist klein und der hund ist alt"}
     made = random.Random(2)

@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 WORD_START = "▁"
 # A character that no piece covers is as unlikely in every language.
 UNKNOWN = 1e-7
-# Longer runs of letters are scored in parts of this many characters.
-PART = 40
+# Probabilities below this are scaled up, and the scale is kept as a logarithm.
+SMALL = 1e-150
 
 
 @dataclass(frozen=True)
@@ -82,25 +82,28 @@ def train_language(docs: DataFrame, vocabulary_file: str, text_col: str = "text"
 
 def word_log_likelihood(word: str, model: LanguageModel) -> list[float]:
     """Log probability of a word in each language, over all segmentations."""
-    total = [0.0] * len(model.languages)
-    places = range(len(total))
+    places = range(len(model.languages))
     word = WORD_START + word
-    for begin in range(0, len(word), PART):
-        part = word[begin:begin + PART]
-        # forward[j][k]: probability of the first j characters in language k
-        forward = [[1.0] * len(total)]
-        for end in range(1, len(part) + 1):
-            unknown = forward[end - 1]
-            now = [UNKNOWN * x for x in unknown]
-            for start in range(max(0, end - model.longest), end):
-                piece = model.pieces.get(part[start:end])
-                if piece is not None:
-                    before = forward[start]
-                    for k in places:
-                        now[k] += before[k] * piece[k]
-            forward.append(now)
-        total = [t + math.log(max(x, 1e-300)) for t, x in zip(total, forward[-1])]
-    return total
+    # forward[-1][k]: probability of the characters so far in language k, times
+    # exp(-scale[k]); the entries before belong to fewer characters.
+    forward, scale = [[1.0] * len(places)], [0.0] * len(places)
+    for end in range(1, len(word) + 1):
+        now = [UNKNOWN * x for x in forward[-1]]
+        for start in range(max(0, end - model.longest), end):
+            piece = model.pieces.get(word[start:end])
+            if piece is not None:
+                before = forward[start - end]
+                for k in places:
+                    now[k] += before[k] * piece[k]
+        forward.append(now)
+        if min(now, default=1.0) < SMALL:
+            forward = forward[-model.longest:]
+            for k in places:
+                if now[k] < SMALL:
+                    scale[k] += math.log(SMALL)
+                    for x in forward:
+                        x[k] /= SMALL
+    return [math.log(x) + y for x, y in zip(forward[-1], scale)]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

@@ -97,7 +97,7 @@ def _measured(texts: DataFrame, dictionaries: list[bytes]) -> np.ndarray:
 
 
 def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                  max_texts: int = 4000, hash_col: str | None = None) -> QualityModel:
+                  max_texts: int = 4000, hash_col: str | None = None, text_per_dictionary: int = 100) -> QualityModel:
     """Fit the dictionaries and the calibration on labelled texts.
 
     About ``max_texts`` whole texts are used, drawn evenly by a hash of the
@@ -105,6 +105,10 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     for training only.  Rows with a null text or label are left out.  With texts
     of one class alone every score is that class's share.
 
+    A class's dictionary is built from about ``text_per_dictionary`` times its
+    own size of text: blocks drawn evenly from all parts of the drawn texts, or
+    all of them where there is less.
+
     ``hash_col`` may name a column with the text's ``xxhash64``.  Computed before
     labels are joined, it spares that join the texts.
     """
@@ -121,7 +125,7 @@ def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
         F.count(F.lit(1)).alias("texts"), blocks.alias("blocks")).collect()}
     # Half of the texts build the dictionaries, the others calibrate: a text
     # always compresses well with a dictionary that it is part of.
-    shares = {label: 100 * DICTIONARY_BYTES / BLOCK_BYTES / max(r.blocks, 1) for (half, label), r in sizes.items() if half == 0}
+    shares = {label: text_per_dictionary * DICTIONARY_BYTES / BLOCK_BYTES / max(r.blocks, 1) for (half, label), r in sizes.items() if half == 0}
     drawn = _drawn_blocks(sample.filter("half = 0"), shares).to_pydict()
     dictionaries = []
     for label in (1, 0):
