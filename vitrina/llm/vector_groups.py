@@ -80,19 +80,35 @@ class Cells:
         return found
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float):
-    """Row numbers of all pairs with at least this cosine, some rows of ``a`` at a time."""
-    steps = [s for s in (8, 16, 32) if s < a.shape[1]] or [a.shape[1]]
-    turned_a, turned_b = a @ axes, b @ axes
+def bounded(turned: np.ndarray, leading: int) -> np.ndarray:
+    """The leading components, then the length of all later ones.
+
+    The product of two such rows is at least that of the whole vectors.
+    """
+    return np.hstack([turned[:, :leading], np.sqrt((turned[:, leading:] ** 2).sum(axis=1, keepdims=True))])
 
-    def bounded(turned: np.ndarray, last: int) -> np.ndarray:
-        """The leading components, then the length of all later ones."""
-        return np.hstack([turned[:, :last], np.sqrt((turned[:, last:] ** 2).sum(axis=1, keepdims=True))])
 
-    (lead_a, lead_b), *later = [[bounded(t, last) for t in (turned_a, turned_b)] for last in steps]
+def enough_components(turned: np.ndarray, cosine: float, open_share: float = 0.002) -> int:
+    """How many leading components rule out nearly all pairs of a sample."""
+    leading, rows = 8, turned[:2000]
+    while leading < turned.shape[1]:
+        known = bounded(rows, leading)
+        if (known @ known.T >= cosine).sum() - len(rows) <= open_share * len(rows) ** 2:
+            return leading
+        leading *= 2
+    return turned.shape[1]
+
+
+def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float, leading: int):
+    """Row numbers of all pairs with at least this cosine, some rows of ``a`` at a time."""
+    turned, steps = (a @ axes, b @ axes), [leading]
+    while 2 * steps[-1] < a.shape[1]:
+        steps.append(2 * steps[-1])
+    (lead_a, lead_b), *later = [[bounded(t, step) for t in turned] for step in steps]
+    lead_a, lead_b = lead_a.astype(np.float32), lead_b.T.astype(np.float32)  # decides nothing close
     chunk = max(1, (1 << 22) // max(len(b), 1))
     for start in range(0, len(a), chunk):
-        i, j = np.nonzero(lead_a[start:start + chunk] @ lead_b.T >= cosine - EPSILON)
+        i, j = np.divmod(np.flatnonzero(lead_a[start:start + chunk] @ lead_b >= cosine - 1e-4), len(b))
         i += start
         for more_a, more_b in later:
             still = _products(more_a, more_b, i, j) >= cosine - EPSILON
@@ -118,7 +134,7 @@ def join_groups(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
-                 block_rows: int = 4096, sample_rows: int = 20_000) -> DataFrame:
+                 block_rows: int = 8192, sample_rows: int = 20_000) -> DataFrame:
     """Groups of vectors that are linked by a cosine of at least ``cosine``.
 
     Returns vec_id, n_links (other rows linked directly), component_id (the
@@ -149,6 +165,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     axes = principal_axes(sample)
     depth = min(int(math.log2(MOST_CELLS)), math.ceil(math.log2(max(1, n_nodes / block_rows))))
     cells = Cells((sample @ axes)[:, :8], depth)
+    leading = enough_components(sample @ axes, cosine)
 
     def place(batches):
         for batch in batches:
@@ -187,7 +204,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
         alone = split == len(units)
         a, b, shift = (units, units, 0) if alone else (units[:split], units[split:], split)
         links, group = np.zeros(len(units), np.int64), np.arange(len(units))
-        for i, j in close_pairs(a, b, axes, cosine):
+        for i, j in close_pairs(a, b, axes, cosine, leading):
             j = j + shift
             if alone:
                 once = i < j
