@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +31,30 @@ def _word_encoder(tokenizer_file: str):
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     return encode
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Words whose token ids, one after the other, are those of the text.
+
+    So that fewer words differ, the mark after a word stands alone, and A-Z are
+    lower-cased, as the tokenizer does itself.  Text with a "<" is left as it
+    is, for special tokens count in lower case only, and so is text with
+    combining marks, which the tokenizer joins to some small letters only.
+    """
+    texts = pc.if_else(pc.match_substring_regex(texts, r"[<\pM]"), texts, pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([.,;:!?])(\s)", r"\1 \2\3"))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  max_length: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts and cut those over ``max_length`` tokens.
 
-    The tokenizer must drop white space and never join across it, so that a
-    text's ids are those of its words in order; ``end_id`` ends each document.
+    The tokenizer must lower-case, drop white space, and never join across it or
+    across a letter and a mark, so that a text's ids are those of its words in
+    order; ``end_id`` ends each document.
     ``tokenizer_file`` must lie at the same path on every executor.
 
     Returns item (a unique number), doc_id, piece (from 0), start, length,
@@ -54,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         table = UnitTable(_word_encoder(tokenizer_file), "<u4")
         item = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
-            flat, offsets = table.flat(pc.ascii_split_whitespace(batch.column("text")))
+            flat, offsets = table.flat(_words(batch.column("text")))
             out = {k: [] for k in ("row", "piece", "start", "length", "crc", "ids")}
             for row in range(batch.num_rows):
                 ids = np.append(flat[offsets[row]:offsets[row + 1]], np.uint32(end_id)).astype("<u4")

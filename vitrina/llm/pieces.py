@@ -22,7 +22,10 @@ from vitrina.llm.common import UnitTable, map_batches, slices
 
 SPACE = "▁"
 # A word with the spaces before it; trailing spaces are a unit of their own.
-UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# The same, cut between Latin letters and anything else.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+LETTERS = re.compile(f"{SPACE}*[{LATIN}]+|{SPACE}*[^{LATIN}{SPACE}]+|{SPACE}+")
 
 
 class PieceModel:
@@ -39,8 +42,9 @@ class PieceModel:
         self.ids = {self.text_of[i]: i for i in size if i not in special and i not in byte_ids}
         self.score = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.byte_id = {int(self.text_of[i][1:-1], 16): i for i in byte_ids}
-        # Words can be encoded one by one unless a piece goes on after a space.
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        # Units can be encoded one by one unless a piece goes on after their end.
+        by_word, by_letters = (all(len(cut.findall(p)) == 1 for p in self.ids) for cut in (WORD, LETTERS))
+        self.unit = LETTERS if by_letters else WORD if by_word else None
         # What a piece adds to the decoded text.  Bytes stand as themselves or
         # as lone surrogates until a whole text is put together.
         self.decoded = ["" if i in special else p.replace(SPACE, " ") for i, p in enumerate(self.text_of)]
@@ -93,7 +97,7 @@ class PieceModel:
 
     def units(self, text: str) -> list[str]:
         normal = self.library.normalize(text)
-        return UNIT.findall(normal) if self.by_word else [normal][:len(normal)]
+        return self.unit.findall(normal) if self.unit else [normal][:len(normal)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding put before it."""
