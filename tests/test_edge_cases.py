@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.encoding import repair_encoding
 from vitrina.functions.memory import tag_brand, title_capacity, title_frequency
 from vitrina.functions.numbers import percent_half_up
-from vitrina.operators import clean, listing, reports
+from vitrina.operators import clean, listing, profiles, reports
 from vitrina.operators.catalog import ordered_preview
 
 
@@ -63,7 +63,7 @@ def _capped_brute(rows, cap):
     return out
 
 
-def test_dedupe_capped_matches_brute_force(spark):
+def test_dedupe_capped_matches_brute_force(spark, tmp_path):
     rng = random.Random(7)
     rows = []
     for crawl in (1, 2):
@@ -74,13 +74,13 @@ def test_dedupe_capped_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "crawl_id long, url string, pagina_origen int, "
                                      "posicion_listado int")
     got = {(r.crawl_id, r.url): (r.pagina_origen, r.posicion_listado)
-           for r in listing.dedupe_capped(df, 3).collect()}
+           for r in listing.dedupe_capped(df, str(tmp_path), 3).collect()}
     assert got == _capped_brute(rows, 3)
     # A URL cut by the cap is taken on a later page.
     small = spark.createDataFrame([(1, "A", 1, 1), (1, "B", 1, 2), (1, "B", 2, 1), (1, "C", 2, 2)],
                                   "crawl_id long, url string, pagina_origen int, "
                                   "posicion_listado int")
-    got = {r.url: r.pagina_origen for r in listing.dedupe_capped(small, 1).collect()}
+    got = {r.url: r.pagina_origen for r in listing.dedupe_capped(small, str(tmp_path), 1).collect()}
     assert got == {"A": 1, "B": 2}
 
 
@@ -163,3 +163,11 @@ def test_enrich_details_and_preview(spark):
     assert got == {"ram_0001": ("Kit A", 10.0, 4.5), "ram_0002": ("Kit B", 20.0, None)}
     first = ordered_preview(snapshot, ["producto_id", "nombre"], "producto_id", 1).collect()
     assert [tuple(r) for r in first] == [("ram_0001", "Kit A")]
+
+
+def test_ranks_over_many_ranges(spark):
+    rows = spark.range(3000).selectExpr("id % 2 as g", "cast(id % 7 as int) as v", "id as k")
+    found = profiles.ranked(rows, "g", F.struct("v", "k"), F.col("k"), parts=40).collect()
+    for g in (0, 1):
+        own = sorted((r for r in found if r.g == g), key=lambda r: (r.v, r.k))
+        assert [r["rank"] for r in own] == list(range(1, 1501))

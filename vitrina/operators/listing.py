@@ -8,8 +8,10 @@ snapshot keeps, per crawl, the first card of each URL by page then position
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 CARD_COLUMNS = ("nombre", "sku", "precio_listado", "valoracion_listado",
@@ -95,55 +97,43 @@ def crawl_summary(listing: DataFrame, snapshot: DataFrame) -> DataFrame:
     return pages.unionByName(totals)
 
 
-_CAPPED_SCHEMA = "crawl_id long, url string, pagina_origen int, posicion_listado int"
-_CAPPED_ORDER = ("crawl_id", "pagina_origen", "sin_pos", "posicion_listado", "url")
+def _settled(cards: DataFrame, cap: int) -> DataFrame:
+    """One round of ``dedupe_capped``: decide every card that the decided ones settle."""
+    def so_far(window: WindowSpec, undecided: bool) -> Column:
+        taken = F.coalesce("tomada", F.lit(undecided)).cast("int")
+        return F.coalesce(F.sum(taken).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
+    page = Window.partitionBy("crawl_id", "pagina_origen").orderBy("sin_pos", "posicion_listado", "url")
+    url = Window.partitionBy("crawl_id", "url").orderBy("pagina_origen")
+    decided = (F.when(F.col("tomada").isNotNull(), F.col("tomada"))
+               .when((so_far(url, False) > 0) | (so_far(page, False) >= cap), False)
+               .when((so_far(url, True) == 0) & (so_far(page, True) < cap), True))
+    return cards.withColumn("tomada", decided)
 
-def _fold_capped(cap: int):
-    """A streaming fold over cards sorted by crawl, page and position.
 
-    Batches arrive in order; the state carried between them is the current
-    crawl, page, the count taken on that page and the crawl's taken URLs.
-    """
-    def fold(batches):
-        crawl, page, on_page, taken = None, None, 0, set()
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                if row.crawl_id != crawl:
-                    crawl, page, on_page, taken = row.crawl_id, None, 0, set()
-                if row.pagina_origen != page:
-                    page, on_page = row.pagina_origen, 0
-                if row.url in taken or on_page >= cap:
-                    continue
-                taken.add(row.url)
-                on_page += 1
-                out.append((row.crawl_id, row.url, row.pagina_origen, row.posicion_listado))
-            yield (pd.DataFrame(out, columns=["crawl_id", "url", "pagina_origen",
-                                              "posicion_listado"])
-                   .astype({"crawl_id": "int64", "pagina_origen": "int32",
-                            "posicion_listado": "Int32"}))
-    return fold
-
-
-def dedupe_capped(listing: DataFrame, cap: int = 30) -> DataFrame:
+def dedupe_capped(listing: DataFrame, folder: str, cap: int = 30) -> DataFrame:
     """Per crawl, at most ``cap`` new URLs per page, walking pages in order.
 
-    Whether a URL is new on a page depends on what earlier pages took, so
-    each crawl is walked in order.  The input is first reduced in parallel to
-    the first card of each URL on each page (a later copy on the same page
-    can never be taken); then the cards are hash-partitioned by crawl,
-    sorted inside each partition (an external sort that spills), and folded
-    as a stream: only the current crawl's taken URLs are held in memory,
-    never the crawl's rows.
+    Whether a card is taken depends on earlier pages and earlier cards of its
+    page.  Cards are decided in rounds, all pages and URLs at once: a card is
+    out when its URL is surely taken before, or its page is surely full; it is
+    taken when neither can be.  The first open card of a crawl is always
+    decided, and hardly any stay open after a few rounds.  A window holds one
+    page's cards or one URL's pages, never a crawl.  Each round is written below
+    ``folder``.
     """
     cards = distinct_cards(listing).where(has_url(F.col("url")))
-    firsts = (cards.groupBy("crawl_id", "pagina_origen", "url")
-              .agg(F.min(F.struct(F.col("posicion_listado").isNull().alias("sin_pos"),
-                                  F.col("posicion_listado"))).alias("k"))
-              .select("crawl_id", "pagina_origen", "url", "k.sin_pos", "k.posicion_listado"))
-    return (firsts.repartition("crawl_id").sortWithinPartitions(*_CAPPED_ORDER)
-            .mapInPandas(_fold_capped(cap), _CAPPED_SCHEMA))
+    place = F.struct(F.col("posicion_listado").isNull().alias("sin_pos"), F.col("posicion_listado"))
+    # A later copy on the same page can never be taken.
+    cards = (cards.groupBy("crawl_id", "pagina_origen", "url").agg(F.min(place).alias("k"))
+             .select("crawl_id", "pagina_origen", "url", "k.*", F.lit(None).cast("boolean").alias("tomada")))
+    schema = cards.schema
+    while True:
+        path = os.path.join(folder, f"ronda-{uuid.uuid4().hex}")
+        _settled(cards, cap).write.parquet(path)
+        cards = listing.sparkSession.read.schema(schema).parquet(path)
+        if cards.where("tomada is null").isEmpty():
+            return cards.where("tomada").select("crawl_id", "url", "pagina_origen", "posicion_listado")
 
 
 def pending_urls(listing: DataFrame, details: DataFrame) -> DataFrame:

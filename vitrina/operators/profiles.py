@@ -131,8 +131,29 @@ def iqr_outliers(df: DataFrame, group: str, value: str, key: str, k: float = 1.5
     side = (F.when(v > F.col("q3") + k * iqr, F.lit("alto"))
             .when(v < F.col("q1") - k * iqr, F.lit("bajo")))
     out = df.join(q, group).withColumn("lado", side).where(F.col("lado").isNotNull())
-    order = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(key).asc())
-    return out.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked(out, group, F.struct((-F.col(value)).alias("v"), F.col(key).alias("k")), F.col(key))
+
+
+def ranked(df: DataFrame, group: str, order: Column, key: Column, parts: int = 200) -> DataFrame:
+    """Add each row's ``rank`` within its group, without a task that holds a whole group.
+
+    About ``parts`` rows of a group, drawn by a hash of ``key``, cut it into
+    ranges.  A row's rank is its place in its range after all earlier ranges.
+    """
+    rows = df.withColumn("__orden", order)
+    sizes = df.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / parts).alias("__uno_de"))
+    cuts = (rows.select(group, "__orden", F.xxhash64(key).alias("__h")).join(sizes, group)
+            .where(F.pmod("__h", "__uno_de") == 0).groupBy(group).agg(F.sort_array(F.collect_list("__orden")).alias("__cortes")))
+    before = F.size(F.filter("__cortes", lambda cut: cut < F.col("__orden")))
+    placed = rows.join(cuts, group, "left").withColumn(
+        "__parte", F.when(F.col("__cortes").isNull(), 0).otherwise(before)).drop("__cortes")
+    earlier = Window.partitionBy(group).orderBy("__parte").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(group, "__parte").agg(F.count(F.lit(1)).alias("__n")).select(
+        group, "__parte", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__antes"))
+    within = F.row_number().over(Window.partitionBy(group, "__parte").orderBy("__orden"))
+    return (placed.withColumn("__lugar", within).join(counts, [group, "__parte"])
+            .withColumn("rank", (F.col("__lugar") + F.col("__antes")).cast("int"))
+            .drop("__orden", "__parte", "__lugar", "__antes"))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

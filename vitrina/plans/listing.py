@@ -87,7 +87,7 @@ SELECT crawl_id, NULL, sum(encontrados)::BIGINT, sum(guardados)::BIGINT FROM p G
 
 def dedupe_listing_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl, at most 30 new URLs per listing page, walking pages in order."""
-    return ops.dedupe_capped(Tables(spark, tables_dir).listing_entries, 30)
+    return ops.dedupe_capped(Tables(spark, tables_dir).listing_entries, job_dir(spark, "capped_listing", tables_dir), 30)
 
 
 def pending_detail_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
