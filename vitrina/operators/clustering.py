@@ -10,10 +10,12 @@ without refitting.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,7 +35,7 @@ SEED = 42
 N_INIT = 10
 # Independent k-means runs are submitted as concurrent Spark jobs (as MLlib's
 # own model selection does with its ``parallelism`` setting).
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 def profile_medians(rows: DataFrame, group: str, features: tuple) -> DataFrame:
@@ -73,29 +75,35 @@ def assemble(df: DataFrame, steps: FittedSteps) -> tuple[SQLTransformer, VectorA
     return sql, vec
 
 
+def best_kmeans(feats: DataFrame, ks: Iterable[int], seed: int = SEED, n_init: int = N_INIT,
+                max_iter: int = 50) -> dict[int, KMeansModel]:
+    """For each k, the k-means model of lowest inertia among ``n_init`` starts on cached features."""
+    def run(job):
+        k, i = job
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, initMode="k-means||",
+                       featuresCol="features", predictionCol="grupo").fit(feats)
+        return k, model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        fits = list(pool.map(run, product(ks, range(n_init))))
+    return {k: min((fit for fit in fits if fit[0] == k), key=lambda fit: fit[:3])[3] for k, *_ in fits}
+
+
 def fit_kmeans(rows: DataFrame, recipe: Recipe, k: int = K, seed: int = SEED,
                n_init: int = N_INIT, max_iter: int = 50) -> tuple[PipelineModel, float]:
     """Best of ``n_init`` k-means runs (lowest inertia) on the recipe's features."""
     steps = fit_steps(rows, recipe)
     sql, vec = assemble(rows, steps)
     feats = vec.transform(sql.transform(rows)).select("features").persist()
-
-    def run(i):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, initMode="k-means||",
-                       featuresCol="features", predictionCol="grupo").fit(feats)
-        return model.summary.trainingCost, i, model
-
     try:
-        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-            fits = list(pool.map(run, range(n_init)))
+        best = best_kmeans(feats, [k], seed, n_init, max_iter)[k]
     finally:
         feats.unpersist()
-    cost, _, best = min(fits, key=lambda f: (f[0], f[1]))
-    return PipelineModel(stages=[sql, vec, best]), cost
+    return PipelineModel(stages=[sql, vec, best]), best.summary.trainingCost
 
 
-def sweep_k(rows: DataFrame, recipe: Recipe, ks=range(2, 9), seed: int = SEED) -> DataFrame:
-    """Inertia and mean silhouette for each k.
+def sweep_k(rows: DataFrame, recipe: Recipe, ks=range(2, 9), seed: int = SEED, n_init: int = N_INIT) -> DataFrame:
+    """Inertia and mean silhouette for each k, of the best of ``n_init`` starts.
 
     The silhouette is MLlib's, with squared Euclidean distance, computed
     exactly over all rows in linear time; the plain Euclidean form needs
@@ -106,15 +114,9 @@ def sweep_k(rows: DataFrame, recipe: Recipe, ks=range(2, 9), seed: int = SEED) -
     feats = vec.transform(sql.transform(rows)).select("features").persist()
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="grupo",
                                     distanceMeasure="squaredEuclidean")
-
-    def run(k):
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="grupo").fit(feats)
-        sil = evaluator.evaluate(model.transform(feats))
-        return (k, float(model.summary.trainingCost), float(sil))
-
     try:
-        with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-            out = list(pool.map(run, ks))
+        out = [(k, float(model.summary.trainingCost), float(evaluator.evaluate(model.transform(feats))))
+               for k, model in best_kmeans(feats, ks, seed, n_init).items()]
     finally:
         feats.unpersist()
     return rows.sparkSession.createDataFrame(

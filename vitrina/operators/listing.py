@@ -48,6 +48,12 @@ def first_card_per_url(listing: DataFrame) -> DataFrame:
                                          ("pagina_origen", "posicion_listado") + CARD_COLUMNS]))
 
 
+def listed_prices(listing: DataFrame) -> DataFrame:
+    """Per crawl and non-empty URL, the price on its first card, rounded half up to cents."""
+    price = F.round(F.col("precio_listado").cast("decimal(20,6)"), 2).cast("decimal(10,2)")
+    return first_card_per_url(listing).select("crawl_id", "url", price.alias("precio"))
+
+
 def number_cards(kept: DataFrame, prefix: str = ID_PREFIX) -> DataFrame:
     """Dense 1-based ids per crawl in listing order, padded to max(4, digits).
 

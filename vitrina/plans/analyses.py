@@ -247,8 +247,7 @@ def crawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every card counts for its own crawl and, as the earlier state, for the next
     one; a grouped aggregate then sets the two side by side.
     """
-    price = F.round(F.col("precio_listado").cast("decimal(20,6)"), 2).cast("decimal(10,2)")
-    cards = listing.first_card_per_url(Tables(spark, tables_dir).listing_entries).select("crawl_id", "url", price.alias("precio"))
+    cards = listing.listed_prices(Tables(spark, tables_dir).listing_entries)
     following = cards.select("crawl_id").distinct().withColumn("siguiente", F.lead("crawl_id").over(Window.orderBy("crawl_id")))
     none = F.lit(None).cast("decimal(10,2)")
     now = cards.select("crawl_id", "url", F.lit(True).alias("ahora"), "precio", none.alias("precio_anterior"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import sentiment as ops
 from vitrina.session import job_dir
-from vitrina.sources.store import VersionedStore
+from vitrina.sources.store import Merge, VersionedStore
 from vitrina.sources.tables import Tables
 
 SENTIMENT_COLUMNS = ("resena_id", "estrellas_predichas", "sentimiento", "confianza", "modelo")
@@ -43,12 +43,14 @@ def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
-def score_pending_reviews(spark: SparkSession, tables_dir: str, batches: int = 1) -> DataFrame:
+def score_pending_reviews(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Score reviews without a stored sentiment and add them to the stored table.
 
     What is pending is read from the stored table as it stands, so reviews that
     arrive later are scored by the next run.  Each of ``batches`` parts is
     published on its own: a stopped run goes on with what is still unscored.
+    Parts are cut like the store's buckets, so once the table lies in buckets a
+    part rewrites only its own (``batches`` should divide their number).
     Returns the stored sentiments.
     """
     reviews = Tables(spark, tables_dir).product_reviews
@@ -63,5 +65,5 @@ def score_pending_reviews(spark: SparkSession, tables_dir: str, batches: int = 1
         model = model or trained_scorer(spark, tables_dir)
         scored = ops.score(model, pending).select(
             *[F.col(c).cast(stored.schema[c].dataType) for c in SENTIMENT_COLUMNS])
-        store.publish({"review_sentiments": stored.unionByName(scored)})
+        store.publish({}, {"review_sentiments": Merge(scored, "resena_id")})
     return store.read("review_sentiments").select(*SENTIMENT_COLUMNS)
