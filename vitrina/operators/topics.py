@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Beginnings of the words that speak of each theme.
@@ -25,30 +25,18 @@ THEMES = {
 OTHER = "otros"
 
 
-def theme_pattern(beginnings: tuple) -> str:
-    """A pattern for texts in lower case with a word that begins so."""
-    return f"(^|[^a-záéíóúüñ])({'|'.join(beginnings)})"
+def named_themes(text: Column) -> Column:
+    """The different themes that a text speaks of, found in one pass over it; none for null."""
+    theme_of = F.create_map(*[F.lit(x) for theme, words in THEMES.items() for word in words for x in (word, theme)])
+    beginnings = "|".join(word for words in THEMES.values() for word in words)
+    found = F.regexp_extract_all(F.lower(text), F.lit(f"(?<![a-záéíóúüñ])({beginnings})"), 1)
+    return F.coalesce(F.array_distinct(F.transform(found, lambda word: theme_of[word])), F.array().cast("array<string>"))
 
 
-def review_themes(reviews: DataFrame, themes: dict[str, tuple] | None = None) -> DataFrame:
-    """Each review's themes: ``resena_id``, ``categoria``, ``valoracion`` and a list of them.
+def review_themes(reviews: DataFrame) -> DataFrame:
+    """Each review's themes in its text, its advantages and its drawbacks, as three short lists.
 
-    A theme counts when the text or either note speaks of it; ``en_pros`` and
-    ``en_contras`` say whether it is named as an advantage or a drawback.  Texts
-    stay behind, so later joins move only the short lists.
+    Texts stay behind, so later joins move only the lists.
     """
-    def text(name):
-        return F.coalesce(F.lower(name), F.lit(""))
-
-    def speaks(name, pattern):
-        return F.col(name).rlike(pattern)
-
-    read = reviews.select("resena_id", "categoria", "valoracion",
-                          text("texto_resena").alias("t"), text("pros").alias("p"), text("contras").alias("c"))
-    each = F.array(*[
-        F.when(speaks("t", pattern) | speaks("p", pattern) | speaks("c", pattern), F.struct(
-            F.lit(theme).alias("tema"), speaks("p", pattern).alias("en_pros"), speaks("c", pattern).alias("en_contras")))
-        for theme, pattern in ((name, theme_pattern(words)) for name, words in (themes or THEMES).items())])
-    none = F.array(F.struct(F.lit(OTHER).alias("tema"), F.lit(False).alias("en_pros"), F.lit(False).alias("en_contras")))
-    found = read.select("resena_id", "categoria", "valoracion", F.array_compact(each).alias("temas"))
-    return found.withColumn("temas", F.when(F.size("temas") > 0, F.col("temas")).otherwise(none))
+    return reviews.select("resena_id", "categoria", "valoracion", *[
+        named_themes(F.col(c)).alias(c) for c in ("texto_resena", "pros", "contras")])

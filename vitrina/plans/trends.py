@@ -188,16 +188,17 @@ def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = t.product_reviews.withColumn("categoria", category_of_id(F.col("producto_id"))).where("categoria is not null")
     scored = t.review_sentiments.select("resena_id", (F.col("sentimiento") == "positivo").cast("int").alias("positiva"))
     touched = topics.review_themes(reviews).join(scored, "resena_id", "left").select(
-        "categoria", "valoracion", "positiva", F.inline("temas"))
-    themes = touched.groupBy("categoria", "tema").agg(
+        "*", F.explode_outer(F.array_union(F.array_union("texto_resena", "pros"), "contras")).alias("tema"))
+    themes = touched.groupBy("categoria", F.coalesce("tema", F.lit(topics.OTHER)).alias("tema")).agg(
         F.count(F.lit(1)).alias("resenas"), F.avg(F.col("valoracion").cast("double")).alias("valoracion_media"),
         (100 * F.avg("positiva")).alias("porcentaje_positivo"),
-        F.count_if("en_pros").alias("en_pros"), F.count_if("en_contras").alias("en_contras"))
+        F.count_if(F.array_contains("pros", F.col("tema"))).alias("en_pros"),
+        F.count_if(F.array_contains("contras", F.col("tema"))).alias("en_contras"))
     order = Window.partitionBy("categoria").orderBy(F.desc("resenas"), "tema")
     return themes.select("categoria", F.row_number().over(order).alias("rank"), *themes.columns[1:])
 
 
-_PATTERNS = ", ".join(f"('{theme}', '{topics.theme_pattern(words)}')" for theme, words in topics.THEMES.items())
+_PATTERNS = ", ".join(f"('{theme}', '(^|[^a-záéíóúüñ])({'|'.join(words)})')" for theme, words in topics.THEMES.items())
 REVIEW_TOPICS_SQL = f"""
 WITH w(tema, patron) AS (VALUES {_PATTERNS}),
 r AS (SELECT resena_id, valoracion, lower(coalesce(texto_resena, '')) AS t, lower(coalesce(pros, '')) AS p,
