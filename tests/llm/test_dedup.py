@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from vitrina.llm import substring_dedup
 from vitrina.llm.exact_dedup import drop_exact_copies, exact_copies
 from vitrina.llm.graph import components
 from vitrina.llm.line_dedup import drop_shared_lines
@@ -90,6 +91,22 @@ def test_passages_pasted_anywhere(spark):
     assert sum(len(r.removed) for r in found.values()) > 10
 
 
+def test_copies_of_a_common_passage_cost_few_rows(spark, monkeypatch):
+    matched, with_first = [], substring_dedup._with_first
+
+    def counted(found, *more):
+        joined = with_first(found, *more)
+        if not more:
+            matched.append(joined.filter("_id > first_id").count())
+        return joined
+
+    monkeypatch.setattr(substring_dedup, "_with_first", counted)
+    rows = [(i, " ".join(words(1000 + i, 60) + words(i % 20, 120) + words(5000 + i, 60))) for i in range(400)]
+    found = drop_repeated_passages(table(spark, rows)).collect()
+    assert all(len(r.text.split()) == (240 if r.doc_id < 20 else 120) for r in found)
+    assert max(matched) < 4 * len(rows), matched
+
+
 def brute_force(rows, width, percent):
     """Component of each document, comparing every pair."""
     sets = {}

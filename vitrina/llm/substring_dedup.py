@@ -4,8 +4,8 @@ A passage may begin and end anywhere, so every run of ``min_words`` words (a
 window) counts.  Windows are not compared one by one: the lowest hash among a
 window's shorter runs is its anchor, neighbouring windows mostly share one, and
 equal windows have equal anchors wherever they stand.  Stretches of windows with
-one anchor are compared first, shorter runs of windows where stretches with the
-same anchor differ, and single windows only at the ends of what is repeated.
+one anchor are compared first, ever shorter runs of windows where stretches with
+the same anchor differ, and single windows only at the ends of what is repeated.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from vitrina.llm.common import ASCII_SPACE, UnitTable, free_name, map_batches, s
 WORD = re.compile(f"[^{ASCII_SPACE}]+")
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
-# One window in this many ends a run of windows.
-RUN = 8
+# One window in this many ends a run of windows.  What a longer run leaves open is
+# cut into shorter ones, so every copy of a common passage costs a few rows only.
+RUNS = (8, 3, 1)
 
 
 class WordRuns:
@@ -179,12 +180,13 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def open_windows(where: DataFrame, run: int) -> DataFrame:
         return staged(_windows(rows.join(where.groupBy("_id", "_row").agg(places), ["_id", "_row"]), min_words, run), "passage-windows")
 
-    runs = open_windows(shared.filter(~F.col("alike")), RUN)
-    repeated_runs = staged(_with_first(runs).filter(later).select(*unit), "passage-runs")
-    # An earlier document may still have a part of the other runs.
-    single = open_windows(runs.join(repeated_runs, unit, "left_anti"), 1)
-    repeated = (_with_first(single).filter(later).select(*unit).unionByName(repeated_runs)
-                .unionByName(shared.filter("alike").select(*unit)).groupBy("_id", "_row").agg(places))
+    repeated, left = shared.filter("alike").select(*unit), shared.filter(~F.col("alike"))
+    for run in RUNS:
+        runs = open_windows(left, run)
+        found = staged(_with_first(runs).filter(later).select(*unit), "passage-runs")
+        # An earlier document may still have a part of the other runs.
+        repeated, left = repeated.unionByName(found), runs.join(found, unit, "left_anti")
+    repeated = repeated.groupBy("_id", "_row").agg(places)
 
     docs_columns, places_col = [c for c in docs.columns if c != "removed"], free_name("_places", docs.columns)
 
