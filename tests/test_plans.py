@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from vitrina.plans import catalog, clean, extract, models, profiles, reports, text
@@ -55,3 +57,9 @@ def test_keywords_read_needed_columns_only(spark, sf001):
     plan = _plan(reports.product_keywords(spark, sf001))
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "valoracion" not in schema and "texto_resena" in schema
+
+
+@pytest.mark.parametrize("job", [reports.product_keywords, reports.answer_questions], ids=lambda j: j.__name__)
+def test_words_are_counted_without_sorting_them(spark, sf001, job):
+    keys = re.findall(r"\) (\w+Aggregate)\b.*\nInput.*\nKeys.*\bpalabra#", _plan(job(spark, sf001)))
+    assert keys and set(keys) == {"HashAggregate"}

@@ -117,21 +117,20 @@ def product_keywords(scored: DataFrame, limit: int = 10,
     """Top words per product over text, pros and cons of its scored reviews.
 
     Ties on count keep the word seen first (review order, then field, then
-    position in the field).
+    position in the field).  Reviews are sorted by product once and their words
+    numbered, so a task counts nearly all words of its products in a hash table
+    before anything else is shuffled, and a hot product spreads over several.
     """
-    fields = F.array(*[
-        F.struct(F.lit(i).alias("campo"),
-                 F.regexp_extract_all(F.lower(F.coalesce(F.col(c), F.lit(""))),
-                                      F.lit(KEYWORD_PATTERN), 0).alias("palabras"))
-        for i, c in enumerate(("texto_resena", "pros", "contras"))
-    ])
-    words = (scored.select("producto_id", "resena_id", F.inline(fields))
-             .select("producto_id", "resena_id", "campo",
-                     F.posexplode("palabras").alias("pos", "palabra"))
+    found = F.concat(*[
+        F.regexp_extract_all(F.lower(F.coalesce(F.col(c), F.lit(""))), F.lit(KEYWORD_PATTERN), 0)
+        for c in ("texto_resena", "pros", "contras")])
+    words = (scored.select("producto_id", "resena_id", "texto_resena", "pros", "contras")
+             .orderBy("producto_id", "resena_id")
+             .select("producto_id", F.explode(found).alias("palabra"))
+             .select("producto_id", "palabra", F.monotonically_increasing_id().alias("orden"))
              .where(~F.col("palabra").isin(*stop_words)))
     counted = (words.groupBy("producto_id", "palabra")
-               .agg(F.count(F.lit(1)).alias("veces"),
-                    F.min(F.struct("resena_id", "campo", "pos")).alias("primera")))
+               .agg(F.count(F.lit(1)).alias("veces"), F.min("orden").alias("primera")))
     order = Window.partitionBy("producto_id").orderBy(F.desc("veces"), "primera")
     return (counted.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= limit)
