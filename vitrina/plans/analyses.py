@@ -89,15 +89,15 @@ VOCABULARY_SIZES = {"positiva": 10, "neutra": 10, "negativa": 10, "pros": 15, "c
 def review_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most frequent words of positive, neutral and negative memory reviews, and of their pros and cons."""
     corpus = memory_corpus(Tables(spark, tables_dir).product_reviews)
-    texts = corpus.select("producto_id", "resena_id", F.inline(F.array(
+    texts = corpus.orderBy("producto_id", "resena_id").select(F.inline(F.array(
         F.struct(label_by_rating(F.col("valoracion")).alias("grupo"), F.col("texto_resena").alias("texto")),
         F.struct(F.lit("pros").alias("grupo"), F.col("pros").alias("texto")),
         F.struct(F.lit("contras").alias("grupo"), F.col("contras").alias("texto"))))).where("grupo is not null")
-    words = texts.select("grupo", "producto_id", "resena_id", F.posexplode(F.split(F.lower("texto"), f"{WS_CLASS}+")).alias("pos", "w"))
-    words = words.withColumn("palabra", strip_chars(F.col("w"), TOKEN_EDGE_CHARS)).where(
+    words = texts.select("grupo", F.explode(F.split(F.lower("texto"), f"{WS_CLASS}+")).alias("w"))
+    words = words.select("grupo", strip_chars(F.col("w"), TOKEN_EDGE_CHARS).alias("palabra"), F.monotonically_increasing_id().alias("orden")).where(
         (F.length("palabra") >= 3) & ~F.col("palabra").isin(*CORPUS_STOP_WORDS))
     counted = words.groupBy("grupo", "palabra").agg(
-        F.count(F.lit(1)).alias("veces"), F.min(F.struct("producto_id", "resena_id", "pos")).alias("primera"))
+        F.count(F.lit(1)).alias("veces"), F.min("orden").alias("primera"))
     order = Window.partitionBy("grupo").orderBy(F.desc("veces"), "primera")
     most = F.create_map(*[F.lit(x) for pair in VOCABULARY_SIZES.items() for x in pair])[F.col("grupo")]
     return (counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max(VOCABULARY_SIZES.values()))
