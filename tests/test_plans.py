@@ -59,7 +59,8 @@ def test_keywords_read_needed_columns_only(spark, sf001):
     assert "valoracion" not in schema and "texto_resena" in schema
 
 
-@pytest.mark.parametrize("job", [reports.product_keywords, reports.answer_questions, analyses.review_vocabulary], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [reports.product_keywords, reports.answer_questions, analyses.review_vocabulary,
+                                 text.term_frequencies, text.complaint_words], ids=lambda j: j.__name__)
 def test_words_are_counted_without_sorting_them(spark, sf001, job):
     keys = re.findall(r"\) (\w+Aggregate)\b.*\nInput.*\nKeys.*\bpalabra#", _plan(job(spark, sf001)))
     assert keys and set(keys) == {"HashAggregate"}
