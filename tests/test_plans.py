@@ -67,7 +67,7 @@ def test_words_are_counted_without_sorting_them(spark, sf001, job):
 
 
 @pytest.mark.parametrize("job", [text.normalize_review_texts, text.frequent_cons, text.real_complaints,
-                                 text.complaint_words], ids=lambda j: j.__name__)
+                                 text.complaint_words, text.stratified_review_sample], ids=lambda j: j.__name__)
 def test_reviews_are_dealt_out_before_they_are_sorted(spark, sf001, job):
     steps = re.findall(r"\n\(\d+\) (\w+)", _plan(job(spark, sf001)))
     assert "Exchange" in steps[:next(i for i, s in enumerate(steps) if "Sort" in s)]
