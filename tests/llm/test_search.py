@@ -3,11 +3,13 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from vitrina.llm.lexical_search import build_index, from_varints, search, to_varints
+from vitrina.llm.lexical_search import build_index, from_varints, search, shards, to_varints
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -57,3 +59,17 @@ def test_search(spark):
 def test_numbers_survive_coding():
     values = np.array([0, 1, 127, 128, 16_383, 16_384, 2**21, 2**28 - 1, 2**28, 2**34])
     assert (from_varints(to_varints(values)[0].tobytes()) == values).all()
+
+
+def test_indexing_needs_only_a_few_times_the_memory_of_a_shard():
+    made = np.random.default_rng(5)
+    vocabulary = np.array([f"w{i}" for i in range(50_000)])
+    batches = [pa.RecordBatch.from_pydict({"doc_id": range(i, i + 600), "text": [
+        " ".join(vocabulary[made.zipf(1.3, 1000) % 50_000]) for _ in range(600)]}) for i in range(0, 3000, 600)]
+    size = sum(b.nbytes for b in batches)
+    tracemalloc.start()  # numpy's arrays are counted, too
+    (shard,) = shards(batches, 0, 3000, 3_000_000, 2 * size)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * size
+    assert shard.column("doc_ids")[-1].as_py() == list(range(3000))

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from vitrina.llm.common import map_batches, slices, staged
 
 BLOCK = 128
+# Postings that are packed at a time.
+PIECE = 1 << 18
 # All of ASCII but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -80,25 +82,46 @@ def from_varints(data: bytes) -> np.ndarray:
     return values
 
 
-def _index_shard(shard: int, ids: pa.Array, texts: pa.Array, n_docs: int, n_terms: int) -> pa.RecordBatch:
+def count_terms(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """How many terms each text has; then term, row and occurrences, for each pair of term and row."""
     rows, codes, terms = term_lists(texts)
-    lengths = np.bincount(rows, minlength=len(texts))
-    norms = 75 + 25 * lengths * n_docs // max(n_terms, 1)
-    # One posting for each pair of term and document, ordered by both.
     pairs = np.sort(codes * np.int64(len(texts)) + rows)
     first = np.flatnonzero(np.diff(pairs, prepend=-1))
-    tf = np.diff(first, append=len(pairs))
-    term, doc = np.divmod(pairs[first], max(len(texts), 1))
-    starts = np.flatnonzero(np.diff(term, prepend=-1))
+    term, row = np.divmod(pairs[first], max(len(texts), 1))
+    return (np.bincount(rows, minlength=len(texts)), pa.DictionaryArray.from_arrays(term.astype(np.int32), terms),
+            row.astype(np.int32), np.diff(first, append=len(pairs)).astype(np.int32))
+
+
+def _index_shard(shard: int, parts: list[tuple], n_docs: int, n_terms: int) -> pa.RecordBatch:
+    """One shard's lists, from the identifiers and ``count_terms`` of its parts, which this uses up."""
+    ids, lengths, coded, rows, tf = zip(*parts)
+    parts.clear()
+    starts = np.cumsum([0, *map(len, ids)])
+    doc = np.concatenate([own + np.int32(start) for own, start in zip(rows, starts)])
+    ids, lengths, tf = map(np.concatenate, (ids, lengths, tf))
+    coded = pa.chunked_array(coded).unify_dictionaries()
+    terms, term = coded.chunk(0).dictionary, np.concatenate([c.indices.to_numpy() for c in coded.chunks])
+    del coded, rows
+    norms = 75 + 25 * lengths * n_docs // max(n_terms, 1)
+    # Documents are in order already, so this orders postings by term and document.
+    order = np.argsort(term, kind="stable")
+    term, doc, tf = term[order], doc[order], tf[order]
+    del order
+    starts = np.flatnonzero(np.diff(term, prepend=np.int32(-1)))
     sizes = np.diff(starts, append=len(term))
-    place = np.arange(len(term)) - np.repeat(starts, sizes)
-    blocks = np.flatnonzero(place % BLOCK == 0)
-    gaps = np.diff(doc, prepend=0)
-    gaps[blocks] = doc[blocks]
-    data, ends = to_varints(np.stack([gaps, tf], axis=1).ravel())
-    ends = np.concatenate([[0], ends[1::2]])  # after each posting
-    own = impacts(tf, norms[doc])
     block_offsets = np.concatenate([[0], np.cumsum(-(-sizes // BLOCK))])
+    blocks = (np.repeat(starts - BLOCK * block_offsets[:-1], np.diff(block_offsets))
+              + BLOCK * np.arange(block_offsets[-1]))
+    gaps = np.diff(doc, prepend=doc[:1])
+    gaps[blocks] = doc[blocks]
+    data, ends, own = [], np.zeros(len(term) + 1, np.int64), np.zeros(len(term), np.int32)
+    for at in range(0, len(term), PIECE):
+        part = slice(at, at + PIECE)
+        packed, packed_ends = to_varints(np.stack([gaps[part], tf[part]], axis=1).ravel())
+        data.append(packed)
+        ends[at + 1:at + PIECE + 1] = ends[at] + packed_ends[1::2]  # after each posting
+        own[part] = impacts(tf[part].astype(np.int64), norms[doc[part]])
+    data = np.concatenate([np.zeros(0, np.uint8), *data])
     block_next = np.append(blocks[1:], len(term)) if len(blocks) else blocks
     list_ends = ends[np.append(starts, len(term))]
 
@@ -113,13 +136,30 @@ def _index_shard(shard: int, ids: pa.Array, texts: pa.Array, n_docs: int, n_term
     # The last row lists the shard's documents.  It stands under the empty term.
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(n + 1, shard)), pa.concat_arrays([terms.take(pa.array(term[starts])), pa.array([""])]),
-        pa.array(np.append(sizes, 0)), pa.array(np.append(np.maximum.reduceat(own, starts) if n else sizes, 0)),
+        pa.array(np.append(sizes, 0)), pa.array(np.append(np.maximum.reduceat(own, starts) if n else sizes, 0), pa.int64()),
         by_block(doc[block_next - 1]), by_block(np.maximum.reduceat(own, blocks) if n else blocks),
         by_block(ends[block_next] - np.repeat(list_ends[:-1], np.diff(block_offsets))), postings,
-        pa.array([*none, ids.to_numpy(zero_copy_only=False)], pa.list_(pa.int64())),
+        pa.array([*none, ids], pa.list_(pa.int64())),
         pa.array([*none, norms], pa.list_(pa.int32()))], names=[f.split()[0] for f in INDEX_SCHEMA.split(", ")])
 
 
+def shards(batches, first: int, n_docs: int, n_terms: int, shard_bytes: int):
+    """The lists of documents in shards of about ``shard_bytes`` of text, numbered from ``first``.
+
+    Only the counted terms of a shard are kept until it is full, not its texts.
+    """
+    parts, size = [], 0
+    for batch in slices(batches, min(shard_bytes, 4 << 20)):
+        if parts and size + batch.nbytes > shard_bytes:
+            yield _index_shard(first, parts, n_docs, n_terms)
+            first, size = first + 1, 0
+        # A copy, as a column alone would keep its whole batch in memory.
+        parts.append((batch.column("doc_id").to_numpy().copy(), *count_terms(batch.column("text"))))
+        size += batch.nbytes
+    if parts:
+        yield _index_shard(first, parts, n_docs, n_terms)
+
+
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shard_bytes: int = 32 << 20) -> LexicalIndex:
     """Index every term of every whole text.
@@ -140,21 +180,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        .agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first())
 
     def index(batches):
-        shard, waiting, size = TaskContext.get().partitionId() << 32, [], 0
-
-        def flushed():
-            table = pa.Table.from_batches(waiting).combine_chunks()
-            ids, texts = (table.column(c).combine_chunks() for c in ("doc_id", "text"))
-            return _index_shard(shard, ids, texts, n_docs, n_terms)
-
-        for batch in slices(batches, shard_bytes):
-            if waiting and size + batch.nbytes > shard_bytes:
-                yield flushed()
-                shard, waiting, size = shard + 1, [], 0
-            waiting.append(batch)
-            size += batch.nbytes
-        if waiting:
-            yield flushed()
+        return shards(batches, TaskContext.get().partitionId() << 32, n_docs, n_terms, shard_bytes)
 
     return LexicalIndex(staged(map_batches(rows, index, INDEX_SCHEMA), "lexical-index"), n_docs, n_terms)
 
