@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -106,6 +107,28 @@ def test_scorer_learns_from_ratings(spark):
                                                                  "positivo": 100.0}
 
 
+def test_scorer_splits_texts_into_words_fast(spark):
+    made = [(5.0, "¡Óptimo! Va a 3200MHz, año-luz", None, "x"), (1.0, "K\u212Ailo; e", "Ñu", "çava 7 10")]
+    rated = spark.createDataFrame(made, "valoracion double, texto_resena string, pros string, contras string")
+    tokenizer = sentiment.train_scorer(rated).stages[0]
+    found = tokenizer.transform(sentiment.review_text(rated)).select("tokens").collect()
+    assert [r.tokens for r in found] == [["óptimo", "va", "3200mhz", "año", "luz"], ["kkilo", "ñu", "ava", "10"]]
+
+    texts = spark.range(0, 120_000, 1, 4).select(F.concat_ws(
+        " ", "id", F.lit("Funciona perfectamente desde el primer día. " * 6)).alias("texto_modelo")).cache()
+    texts.count()
+
+    def seconds(df):
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            df.write.format("noop").mode("overwrite").save()
+            runs.append(time.perf_counter() - start)
+        return min(runs)
+
+    assert seconds(tokenizer.transform(texts)) < 3 * seconds(texts.select(F.split(F.lower("texto_modelo"), "[ .]+")))
+
+
 def test_scorer_held_out_agreement(spark, sf001):
     reviews = spark.read.parquet(os.path.join(sf001, "product_reviews.parquet"))
     fold = F.pmod(F.xxhash64("resena_id"), F.lit(5))
