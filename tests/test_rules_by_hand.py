@@ -111,3 +111,24 @@ def test_reviews_that_arrive_later_are_scored(spark, sf001, tmp_path):
     scored = sentiment.score_pending_reviews(spark, str(tmp_path))
     reviews = spark.read.parquet(str(tmp_path / "product_reviews.parquet"))
     assert reviews.join(scored, "resena_id", "left_anti").count() == 0
+
+
+def test_all_batches_share_one_comparison_with_the_stored_sentiments(spark, tmp_path, monkeypatch):
+    made = [(f"r{i}", 1.0 + i % 5, ["malo", "flojo", "normal", "bueno", "genial"][i % 5], None, "x") for i in range(60)]
+    spark.createDataFrame(made, "resena_id string, valoracion double, texto_resena string, pros string, contras string").write.parquet(
+        str(tmp_path / "product_reviews.parquet"))
+    spark.createDataFrame([("r7", 1, "negativo", 0.5, "m")], (
+        "resena_id string, estrellas_predichas int, sentimiento string, confianza double, modelo string")).write.parquet(
+        str(tmp_path / "review_sentiments.parquet"))
+    frames, compared = type(spark.range(1)), []
+    join = frames.join
+
+    def counted(self, other, on=None, how=None):
+        compared.extend([how] if how == "left_anti" else [])
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(frames, "join", counted)
+    found = {r.resena_id: r for r in sentiment.score_pending_reviews(spark, str(tmp_path)).collect()}
+    assert len(compared) == 1
+    assert set(found) == {row[0] for row in made} and found["r7"].modelo == "m"
+    assert all(found[row[0]].estrellas_predichas == row[1] for row in made if row[0] != "r7")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +56,16 @@ def score_pending_reviews(spark: SparkSession, tables_dir: str, batches: int = 4
     """
     reviews = Tables(spark, tables_dir).product_reviews
     store = VersionedStore(spark, os.path.join(job_dir(spark, "pending_sentiment", tables_dir), "store"), tables_dir)
-    model = None
-    for part in range(batches):
-        stored = store.read("review_sentiments").select(*SENTIMENT_COLUMNS)
-        pending = (reviews.where(F.pmod(F.xxhash64("resena_id"), F.lit(batches)) == part)
-                   .join(stored.select("resena_id"), "resena_id", "left_anti"))
-        if pending.head() is None:
-            continue
-        model = model or trained_scorer(spark, tables_dir)
-        scored = ops.score(model, pending).select(
+    stored = store.read("review_sentiments").select(*SENTIMENT_COLUMNS)
+    # Parts share no review, so one comparison with the stored table serves them all.
+    pending = (reviews.select("resena_id", "texto_resena", "pros", "contras",
+                              F.pmod(F.xxhash64("resena_id"), F.lit(batches)).alias("parte"))
+               .join(stored.select("resena_id"), "resena_id", "left_anti").persist(StorageLevel.DISK_ONLY))
+    parts = sorted(r.parte for r in pending.select("parte").distinct().collect())
+    model = trained_scorer(spark, tables_dir) if parts else None
+    for part in parts:
+        scored = ops.score(model, pending.where(F.col("parte") == part)).select(
             *[F.col(c).cast(stored.schema[c].dataType) for c in SENTIMENT_COLUMNS])
         store.publish({}, {"review_sentiments": Merge(scored, "resena_id")})
+    pending.unpersist()
     return store.read("review_sentiments").select(*SENTIMENT_COLUMNS)
